@@ -29,16 +29,25 @@ REFERENCE = r"&(?:#[0-9]{1,10};|#[xX][0-9a-fA-F]{1,8};|[A-Za-z][A-Za-z0-9]{0,31}
 # Split a string into references and the text between them.
 PIECES = f"{REFERENCE}|[^&]+|&"
 
-_NAMES = sorted(NAMED)
+_PAIR, _KV = "\x01", "\x02"
+
+
+def _packed_map(mapping: dict) -> Column:
+    """A map held in one string literal and unpacked by ``str_to_map``.
+
+    One literal keeps the plan small (a list literal would become thousands of expressions at every
+    call site); the unpacking is constant-folded once by the optimizer.
+    """
+    text = _PAIR.join(f"{k}{_KV}{v}" for k, v in sorted(mapping.items()))
+    return F.str_to_map(F.lit(text), F.lit(_PAIR), F.lit(_KV))
 
 
 def _named_map() -> Column:
-    return F.map_from_arrays(F.lit(_NAMES), F.lit([NAMED[k] for k in _NAMES]))
+    return _packed_map(NAMED)
 
 
 def _cp1252_map() -> Column:
-    keys = sorted(CP1252)
-    return F.map_from_arrays(F.lit(keys), F.lit([CP1252[k] for k in keys]))
+    return _packed_map({str(k): str(v) for k, v in CP1252.items()})
 
 
 def code_point_char(cp: Column) -> Column:
@@ -56,7 +65,7 @@ def decode_reference(ref: Column) -> Column:
         F.when(is_hex, F.conv(F.substring(inner, 3, 1_000_000), 16, 10).cast("bigint"))
         .when(is_dec, F.substring(inner, 2, 1_000_000).cast("bigint"))
     )
-    fixed = F.coalesce(F.try_element_at(_cp1252_map(), num.cast("int")), num)
+    fixed = F.coalesce(F.try_element_at(_cp1252_map(), num.cast("string")).cast("bigint"), num)
     invalid = (num == 0) | ((num >= 0xD800) & (num <= 0xDFFF)) | (num > 0x10FFFF)
     numeric = F.when(invalid, F.lit("�")).otherwise(code_point_char(fixed))
     named = F.coalesce(F.try_element_at(_named_map(), inner), ref)

@@ -119,20 +119,23 @@ def resolve_url(base: Column, href: Column) -> Column:
     b, r = _clean(base), href
     b_scheme, b_auth, b_path, b_query = _part(b, 1), _part(b, 2), _part(b, 3), _part(b, 4)
     r_scheme, r_auth, r_path, r_query, r_frag = _part(r, 1), _part(r, 2), _part(r, 3), _part(r, 4), _part(r, 5)
-    prefix = F.concat(F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit("")), b_auth)
+    scheme = F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit(""))
+    authority = F.when(r_auth != "", r_auth).otherwise(b_auth)
     merged = (
         F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path))
         .otherwise(F.concat(F.regexp_extract(b_path, "^(.*/)?", 0), r_path))
     )
-    target = (
-        F.when(r_auth != "", F.concat(
-            F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit("")),
-            r_auth, remove_dot_segments(r_path), r_query))
-        .when(r_path == "", F.concat(prefix, b_path, F.when(r_query != "", r_query).otherwise(b_query)))
-        .when(r_path.startswith("/"), F.concat(prefix, remove_dot_segments(r_path), r_query))
-        .otherwise(F.concat(prefix, remove_dot_segments(merged), r_query))
+    # The one path that needs dot-segment removal (null when the base path is kept as is).
+    to_clean = (
+        F.when(r_auth != "", r_path)
+        .when(r_path == "", F.lit(None).cast("string"))
+        .when(r_path.startswith("/"), r_path)
+        .otherwise(merged)
     )
-    return F.when(r_scheme != "", r).otherwise(F.concat(target, r_frag))
+    path = F.coalesce(remove_dot_segments(to_clean), b_path)
+    query = F.when((r_auth == "") & (r_path == "") & (r_query == ""), b_query).otherwise(r_query)
+    target = F.concat(scheme, authority, path, query, r_frag)
+    return F.when(r_scheme != "", r).otherwise(target)
 
 
 def rule_case(url_lower: Column, rules: Sequence[tuple[int, str]]) -> Column:

@@ -168,10 +168,12 @@ def html_elements(tokens: DataFrame) -> DataFrame:
         F.when(opens & (F.lead("kind").over(by_level) == "end"), F.lead("pos").over(by_level)),
     )
     # Positions of the next end of each implied-end family, and the page end.
+    enders = {}
     for name, (open_enders, close_enders) in IMPLIED_END.items():
         ender = ((kind == "start") & tag.isin(open_enders)) | ((kind == "end") & tag.isin(close_enders))
-        t = t.withColumn(f"_next_{name}", F.min(F.when(ender, F.col("pos"))).over(after()))
-    t = t.withColumn("page_end", F.max("pos").over(whole()) + 1)
+        enders[f"_next_{name}"] = F.min(F.when(ender, F.col("pos"))).over(after())
+    enders["page_end"] = F.max("pos").over(whole()) + 1
+    t = t.withColumns(enders)
     implied = None
     for name in IMPLIED_END:
         cond = tag == name
@@ -184,11 +186,14 @@ def html_elements(tokens: DataFrame) -> DataFrame:
         .when(tag.isin(BLOCK_TAGS), F.col("page_end"))
         .otherwise(F.col("pos"))
     )
-    t = t.withColumn("end", F.when((kind == "start") | (kind == "raw"), end))
-    t = t.withColumn("matched", F.col("_close").isNotNull())
-    t = t.withColumn("id", attr("id")).withColumn("role", attr("role")).withColumn(
-        "class_attr", attr("class")
-    ).withColumn("classes", class_tokens(F.col("class_attr")))
+    t = t.withColumns({
+        "end": F.when((kind == "start") | (kind == "raw"), end),
+        "matched": F.col("_close").isNotNull(),
+        "id": attr("id"),
+        "role": attr("role"),
+        "class_attr": attr("class"),
+    })
+    t = t.withColumn("classes", class_tokens(F.col("class_attr")))
     drop = ["_bal", "_close"] + [f"_next_{n}" for n in IMPLIED_END]
     return t.withColumnRenamed("_level", "level").drop(*drop)
 
