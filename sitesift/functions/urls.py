@@ -18,20 +18,31 @@ URL_PARTS = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)
 # Path split into the path proper and ';params' of its last segment.
 PATH_PARAMS = r"(?s)^((?:.*/)?[^/;]*)(;[^/]*)?$"
 
-# Schemes whose URLs keep '//' even with an empty host when rebuilt (Python's urllib list).
-NETLOC_SCHEMES = [
-    "", "ftp", "http", "gopher", "nntp", "telnet", "imap", "wais", "file", "mms", "https", "shttp",
-    "snews", "prospero", "rtsp", "rtsps", "rtspu", "rsync", "svn", "svn+ssh", "sftp", "nfs", "git",
-    "git+ssh", "ws", "wss", "itms-services",
-]
+# Authority of a URL (after '//' up to '/', '?' or '#').
+AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
+
+# A '.' or '..' segment somewhere in a path.
+DOT_SEGMENT = r"(^|/)\.\.?(/|$)"
+
+_SEP = "\x01"
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Column functions that use their input several times would otherwise copy the whole input
+    expression into every use; nested URL functions then grow the plan exponentially.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _clean(url: Column) -> Column:
-    return F.regexp_replace(url, "[\t\r\n]", "")
+    return F.regexp_replace(url, "[\t\r\n\x01]", "")
 
 
-def _part(url: Column, group: int) -> Column:
-    return F.regexp_extract(url, URL_PARTS, group)
+def _parts(url: Column) -> Column:
+    """array<string>(scheme, '//' + authority, path with params, '?' + query, '#' + fragment), one regex pass."""
+    return F.split(F.regexp_replace(url, URL_PARTS, "$1\x01$2\x01$3\x01$4\x01$5"), _SEP, -1)
 
 
 def split_url(url: Column) -> Column:
@@ -40,111 +51,119 @@ def split_url(url: Column) -> Column:
     Tab, CR and LF are removed first; the scheme is lower-cased; the netloc keeps its case, port
     and user info; params are what follows the first ';' of the last path segment.
     """
-    u = _clean(url)
-    full_path = _part(u, 3)
-    return F.struct(
-        F.lower(_part(u, 1)).alias("scheme"),
-        F.substring(_part(u, 2), 3, 1_000_000).alias("netloc"),
-        F.regexp_extract(full_path, PATH_PARAMS, 1).alias("path"),
-        F.substring(F.regexp_extract(full_path, PATH_PARAMS, 2), 2, 1_000_000).alias("params"),
-        F.substring(_part(u, 4), 2, 1_000_000).alias("query"),
-        F.substring(_part(u, 5), 2, 1_000_000).alias("fragment"),
-    )
+    def build(p: Column) -> Column:
+        full_path = p[2]
+        return F.struct(
+            F.lower(p[0]).alias("scheme"),
+            F.substring(p[1], 3, 1_000_000).alias("netloc"),
+            F.regexp_extract(full_path, PATH_PARAMS, 1).alias("path"),
+            F.substring(F.regexp_extract(full_path, PATH_PARAMS, 2), 2, 1_000_000).alias("params"),
+            F.substring(p[3], 2, 1_000_000).alias("query"),
+            F.substring(p[4], 2, 1_000_000).alias("fragment"),
+        )
+
+    return let(_parts(_clean(url)), build)
 
 
 def netloc(url: Column) -> Column:
     """Host part with port and user info, case kept; '' when there is none."""
-    return F.substring(_part(_clean(url), 2), 3, 1_000_000)
+    return F.regexp_extract(_clean(url), AUTHORITY, 1)
 
 
 def url_path(url: Column) -> Column:
     """Path without params."""
-    return F.regexp_extract(_part(_clean(url), 3), PATH_PARAMS, 1)
+    return F.regexp_extract(_parts(_clean(url))[2], PATH_PARAMS, 1)
 
 
 def normalize_url(url: Column) -> Column:
     """The crawler's comparison form of a URL.
 
-    Rebuild scheme, netloc, path, params and query (an empty '?' and the fragment disappear), the
-    way Python's ``urlunparse`` does; then, when the whole string ends in '/' and the path is longer
-    than one character, strip every trailing '/'. Idempotent.
+    scheme + '://' + netloc + path (+ ';' + params when non-empty) (+ '?' + query when non-empty):
+    the fragment and an empty '?' disappear. Then, when the whole string ends in '/' and the path is
+    longer than one character, every trailing '/' is removed (also when it ends a query value), so
+    'http://h/' and 'http://h' stay different. Idempotent.
     """
-    parts = split_url(url)
-    scheme, host, path, params, query = (
-        parts["scheme"], parts["netloc"], parts["path"], parts["params"], parts["query"],
-    )
-    rest = F.when(params != "", F.concat(path, F.lit(";"), params)).otherwise(path)
-    rest = (
-        F.when(host != "", F.concat(F.lit("//"), host,
-                                     F.when((rest != "") & ~rest.startswith("/"), F.concat(F.lit("/"), rest))
-                                     .otherwise(rest)))
-        .when(rest.startswith("//"), F.concat(F.lit("//"), rest))
-        .when((scheme != "") & scheme.isin(NETLOC_SCHEMES) & ((rest == "") | rest.startswith("/")),
-              F.concat(F.lit("//"), rest))
-        .otherwise(rest)
-    )
-    rebuilt = F.concat(
-        F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
-        rest,
-        F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
-    )
-    return F.when(
-        rebuilt.endswith("/") & (F.length(path) > 1), F.regexp_replace(rebuilt, "/+$", "")
-    ).otherwise(rebuilt)
+    def build(p: Column) -> Column:
+        path = F.regexp_extract(p[2], PATH_PARAMS, 1)
+        params = F.regexp_extract(p[2], PATH_PARAMS, 2)
+        query = p[3]
+        rebuilt = F.concat(
+            F.lower(p[0]), F.lit("://"), F.substring(p[1], 3, 1_000_000), path,
+            F.when(params != ";", params).otherwise(F.lit("")),
+            F.when(query != "?", query).otherwise(F.lit("")),
+        )
+        return let(rebuilt, lambda r: F.when(r.endswith("/") & (F.length(path) > 1),
+                                             F.regexp_replace(r, "/+$", "")).otherwise(r))
+
+    return let(_parts(_clean(url)), build)
 
 
 def remove_dot_segments(path: Column) -> Column:
     """RFC 3986 section 5.2.4: resolve '.' and '..' segments; '..' above the root is dropped."""
-    absolute = path.startswith("/")
-    segs = F.split(path, "/", -1)
-    body = F.when(absolute, F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0)))).otherwise(segs)
-    stack = F.aggregate(
-        body,
-        F.array().cast("array<string>"),
-        lambda acc, s: F.when(s == ".", acc)
-        .when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
-        .otherwise(F.concat(acc, F.array(s))),
-    )
-    last = F.try_element_at(body, F.lit(-1))
-    stack = F.when(last.isin(".", ".."), F.concat(stack, F.array(F.lit("")))).otherwise(stack)
-    joined = F.array_join(stack, "/")
-    return F.when(absolute, F.concat(F.lit("/"), joined)).otherwise(joined)
+    def build(p: Column) -> Column:
+        absolute = p.startswith("/")
+        segs = F.split(p, "/", -1)
+        body = F.when(absolute, F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(1)))).otherwise(segs)
+        stack = F.aggregate(
+            body,
+            F.array().cast("array<string>"),
+            lambda acc, s: F.when(s == ".", acc)
+            .when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
+            .otherwise(F.concat(acc, F.array(s))),
+        )
+        last = F.element_at(segs, -1)
+        stack = F.when(last.isin(".", ".."), F.concat(stack, F.array(F.lit("")))).otherwise(stack)
+        joined = F.array_join(stack, "/")
+        return F.when(p.rlike(DOT_SEGMENT),
+                      F.when(absolute, F.concat(F.lit("/"), joined)).otherwise(joined)).otherwise(p)
+
+    return let(path, build)
 
 
 def resolve_url(base: Column, href: Column) -> Column:
     """RFC 3986 reference resolution of ``href`` against ``base``; the result is not normalised.
 
-    An href with a scheme is kept unchanged (mailto:, tel:, javascript: included).
+    An href with a scheme is kept unchanged (mailto:, tel:, javascript: included); '//host/p' takes
+    the base scheme; '/p' replaces path and query; a relative path merges with the base path up to
+    its last '/'; '?q' keeps the base path; '#f' keeps base path and query. Dot segments are removed.
     """
-    b, r = _clean(base), href
-    b_scheme, b_auth, b_path, b_query = _part(b, 1), _part(b, 2), _part(b, 3), _part(b, 4)
-    r_scheme, r_auth, r_path, r_query, r_frag = _part(r, 1), _part(r, 2), _part(r, 3), _part(r, 4), _part(r, 5)
-    scheme = F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit(""))
-    authority = F.when(r_auth != "", r_auth).otherwise(b_auth)
-    merged = (
-        F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path))
-        .otherwise(F.concat(F.regexp_extract(b_path, "^(.*/)?", 0), r_path))
-    )
-    # The one path that needs dot-segment removal (null when the base path is kept as is).
-    to_clean = (
-        F.when(r_auth != "", r_path)
-        .when(r_path == "", F.lit(None).cast("string"))
-        .when(r_path.startswith("/"), r_path)
-        .otherwise(merged)
-    )
-    path = F.coalesce(remove_dot_segments(to_clean), b_path)
-    query = F.when((r_auth == "") & (r_path == "") & (r_query == ""), b_query).otherwise(r_query)
-    target = F.concat(scheme, authority, path, query, r_frag)
-    return F.when(r_scheme != "", r).otherwise(target)
+    def build(s: Column) -> Column:
+        b, r = s["b"], s["r"]
+        b_scheme, b_auth, b_path, b_query = b[0], b[1], b[2], b[3]
+        r_auth, r_path, r_query, r_frag = r[1], r[2], r[3], r[4]
+        merged = (
+            F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path))
+            .otherwise(F.concat(F.regexp_extract(b_path, "^(.*/)?", 0), r_path))
+        )
+        to_clean = (
+            F.when(r_auth != "", r_path)
+            .when(r_path == "", F.lit(None).cast("string"))
+            .when(r_path.startswith("/"), r_path)
+            .otherwise(merged)
+        )
+        path = F.coalesce(remove_dot_segments(to_clean), b_path)
+        query = F.when((r_auth == "") & (r_path == "") & (r_query == ""), b_query).otherwise(r_query)
+        scheme = F.when(b_scheme != "", F.concat(b_scheme, F.lit(":"))).otherwise(F.lit(""))
+        authority = F.when(r_auth != "", r_auth).otherwise(b_auth)
+        return F.concat(scheme, authority, path, query, r_frag)
+
+    both = F.struct(_parts(_clean(base)).alias("b"), _parts(F.regexp_replace(href, _SEP, "")).alias("r"))
+    return F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href).otherwise(let(both, build))
 
 
 def rule_case(url_lower: Column, rules: Sequence[tuple[int, str]]) -> Column:
     """Priority of the first regex rule found in ``url_lower`` (rules sorted by priority), else null."""
-    expr = None
-    for priority, pattern in sorted(rules):
-        cond = url_lower.rlike(pattern)
-        expr = F.when(cond, F.lit(priority)) if expr is None else expr.when(cond, F.lit(priority))
-    return F.lit(None).cast("int") if expr is None else expr.otherwise(F.lit(None).cast("int"))
+    if not rules:
+        return F.lit(None).cast("int")
+
+    def build(u: Column) -> Column:
+        expr = None
+        for priority, pattern in sorted(rules):
+            cond = u.rlike(pattern)
+            expr = F.when(cond, F.lit(priority)) if expr is None else expr.when(cond, F.lit(priority))
+        return expr.otherwise(F.lit(None).cast("int"))
+
+    return let(url_lower, build)
 
 
 def first_skip_rule(url: Column, rules: Sequence[tuple[int, str]]) -> Column:
