@@ -169,3 +169,33 @@ def rule_case(url_lower: Column, rules: Sequence[tuple[int, str]]) -> Column:
 def first_skip_rule(url: Column, rules: Sequence[tuple[int, str]]) -> Column:
     """Smallest priority of the skip rules matching the lower-cased URL, null when none matches."""
     return rule_case(F.lower(url), rules)
+
+
+# Reference SQL (DuckDB) for the URL algebra. URL_PARTS_SQL is a query template over a relation
+# with a ``url`` column ({source}); it adds scheme, netloc, path, params, query, fragment and the
+# normalised url, with the same patterns as the Column functions above.
+URL_PARTS_SQL = r"""
+SELECT *, CASE WHEN rebuilt LIKE '%/' AND length(path) > 1 THEN rtrim(rebuilt, '/') ELSE rebuilt END AS normalized
+FROM (
+  SELECT *, scheme || '://' || netloc || path || CASE WHEN params <> '' THEN ';' || params ELSE '' END
+            || CASE WHEN query <> '' THEN '?' || query ELSE '' END AS rebuilt
+  FROM (
+    SELECT s.*,
+      lower(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 1)) AS scheme,
+      substr(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 2), 3) AS netloc,
+      regexp_extract(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 3),
+                     '^((?:.*/)?[^/;]*)(;[^/]*)?$', 1) AS path,
+      substr(regexp_extract(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 3),
+                            '^((?:.*/)?[^/;]*)(;[^/]*)?$', 2), 2) AS params,
+      substr(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 4), 2) AS query,
+      substr(regexp_extract(c, '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$', 5), 2) AS fragment
+    FROM (SELECT *, regexp_replace(url, '[\t\r\n]', '', 'g') AS c FROM ({source})) s
+  )
+)
+"""
+
+SPLIT_URL_SQL = "SELECT url, scheme, netloc, path, params, query, fragment FROM (" + URL_PARTS_SQL.format(
+    source="SELECT DISTINCT url FROM web_captures") + ")"
+
+NORMALIZE_URL_SQL = "SELECT url, normalized FROM (" + URL_PARTS_SQL.format(
+    source="SELECT DISTINCT url FROM web_captures") + ")"

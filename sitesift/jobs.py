@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.entities import decode_reference, references
 from sitesift.functions.text import char_count, clean_text, reading_time, word_count
-from sitesift.functions.urls import netloc, normalize_url, split_url
+from sitesift.functions.urls import URL_PARTS_SQL, netloc, normalize_url, split_url
 from sitesift.operators import analytics as A
 from sitesift.operators import crawl as C
 from sitesift.operators import enrich as E
@@ -555,13 +555,55 @@ def stream_documents(spark: SparkSession, d: str) -> DataFrame:
     cfg = _doc_config(spark, d)
     base = _scratch(spark, "stream_documents")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    q = start_document_stream(spark, T.table_path(d, "web_captures"), _docs(spark, d), sink, ckpt, cfg)
+    q = start_document_stream(spark, d, _docs(spark, d), sink, ckpt, cfg, file_glob="web_captures.parquet")
     q.awaitTermination()
     return D.read_documents(spark, sink)
 
 
 # ----------------------------------------------------------------------------- site reports
 
+# Reference SQL (DuckDB) of the capture reports: replays count once (capture_id rows are copies).
+_CAPTURES_SQL = "SELECT DISTINCT ON (capture_id) * FROM web_captures"
+_CAPTURE_URLS_SQL = URL_PARTS_SQL.format(source=_CAPTURES_SQL)
+
+CAPTURE_STATUS_SUMMARY_SQL = f"""
+SELECT seed_id, CAST(count(*) AS BIGINT) AS captures,
+  CAST(count(*) FILTER (WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL AND length(html) > 0) AS BIGINT) AS ok,
+  CAST(count(*) FILTER (WHERE status IS NOT NULL AND NOT (status BETWEEN 200 AND 299)) AS BIGINT) AS http_error,
+  CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS timeout,
+  CAST(count(*) FILTER (WHERE status BETWEEN 200 AND 299 AND (html IS NULL OR length(html) = 0)) AS BIGINT) AS empty,
+  CAST(count(DISTINCT normalized) AS BIGINT) AS urls
+FROM ({_CAPTURE_URLS_SQL}) GROUP BY seed_id"""
+
+LATE_CAPTURES_SQL = f"""
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, CAST(count(*) AS BIGINT) AS captures,
+  CAST(count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(fetched_at) > 86400000000) AS BIGINT) AS late,
+  CAST(max(floor((epoch_us(arrived_at) - epoch_us(fetched_at)) / 1000000)) AS BIGINT) AS max_lag_seconds
+FROM ({_CAPTURES_SQL}) GROUP BY 1"""
+
+URL_VARIANTS_SQL = f"""
+SELECT normalized AS url, CAST(count(DISTINCT url) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS captures,
+  CAST(count(*) FILTER (WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL AND length(html) > 0) AS BIGINT) AS successful,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM ({_CAPTURE_URLS_SQL}) GROUP BY normalized"""
+
+DEDUPE_WITHIN_RUN_SQL = f"""
+SELECT normalized AS url, arg_min(capture_id, (fetched_at, capture_id)) AS capture_id, min(fetched_at) AS fetched_at,
+  CAST(count(*) AS BIGINT) AS fetches
+FROM ({_CAPTURE_URLS_SQL})
+WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL AND length(html) > 0 GROUP BY normalized"""
+
+SAME_SITE_SQL = f"""
+SELECT c.seed_id, c.url, c.netloc = s.netloc AS same_site
+FROM ({URL_PARTS_SQL.format(source="SELECT DISTINCT seed_id, url FROM web_captures WHERE seed_id IS NOT NULL")}) c
+JOIN ({URL_PARTS_SQL.format(source="SELECT seed_id, start_url AS url FROM crawl_seeds")}) s ON c.seed_id = s.seed_id"""
+
+RUN_OUTPUT_NAME_SQL = """
+SELECT seed_id, substr(md5(strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S')), 1, 8) AS run_id,
+  'output_' || substr(md5(strftime(requested_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S')), 1, 8) || '.jsonl' AS file_name
+FROM crawl_seeds"""
+
+
 def capture_status_summary(spark: SparkSession, d: str) -> DataFrame:
     """Fetch outcomes per crawl request."""
     caps = distinct_captures(T.read_captures(spark, d))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesift.functions.text import round_half_up
+from sitesift.sources.collection import VALID_DOCUMENTS_SQL
 
 
 def _avg(col: str):
@@ -165,3 +166,35 @@ def word_count_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("word_count", [0.5, 0.9], accuracy).alias("q"),
     ).select("content_type", "documents", F.col("q")[0].cast("bigint").alias("p50"),
              F.col("q")[1].cast("bigint").alias("p90"))
+
+
+# Reference SQL (DuckDB) of the collection statistics, each over the typed valid documents.
+_DOCS = f"WITH docs AS ({VALID_DOCUMENTS_SQL})"
+
+TOTAL_DOCUMENTS_SQL = f"{_DOCS} SELECT CAST(count(*) AS BIGINT) AS total_documents FROM docs"
+
+WORD_COUNT_STATS_SQL = f"""{_DOCS}
+SELECT CAST(round(CAST(avg(coalesce(word_count, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_word_count,
+       min(coalesce(word_count, 0)) AS min_word_count, max(coalesce(word_count, 0)) AS max_word_count
+FROM docs"""
+
+CHAR_COUNT_STATS_SQL = f"""{_DOCS}
+SELECT CAST(round(CAST(avg(coalesce(char_count, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_char_count FROM docs"""
+
+READING_TIME_STATS_SQL = f"""{_DOCS}
+SELECT CAST(round(CAST(avg(coalesce(reading_time_minutes, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_reading_time
+FROM docs"""
+
+LANGUAGE_DISTRIBUTION_SQL = f"""{_DOCS}
+SELECT coalesce(language, 'unknown') AS language, CAST(count(*) AS BIGINT) AS documents FROM docs GROUP BY 1"""
+
+CONTENT_TYPE_DISTRIBUTION_SQL = f"""{_DOCS}
+SELECT coalesce(content_type, 'unknown') AS content_type, CAST(count(*) AS BIGINT) AS documents FROM docs GROUP BY 1"""
+
+SIGNAL_COUNTS_SQL = f"""{_DOCS}
+SELECT CAST(count(*) FILTER (WHERE coalesce(has_code, false)) AS BIGINT) AS with_code,
+       CAST(count(*) FILTER (WHERE coalesce(has_images, false)) AS BIGINT) AS with_images
+FROM docs"""
+
+DATE_RANGE_SQL = f"""{_DOCS}
+SELECT min(nullif(fetched_at, '')) AS first_fetched_at, max(nullif(fetched_at, '')) AS last_fetched_at FROM docs"""

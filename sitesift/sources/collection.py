@@ -106,3 +106,36 @@ def count_written(lines: DataFrame) -> DataFrame:
 def collection_urls(docs: DataFrame) -> DataFrame:
     """Distinct non-null url values of the collection: the resume set."""
     return docs.select("url").filter(F.col("url").isNotNull()).distinct()
+
+
+# Reference SQL (DuckDB) for the typed documents of the collection, over a view named
+# collection_lines: blank lines are skipped, lines that are not one JSON object are left out, and a
+# field is taken only when its JSON type fits the column.
+VALID_DOCUMENTS_SQL = r"""
+SELECT line_id, file_name,
+  CASE WHEN json_type(line, '$.url') = 'VARCHAR' THEN json_extract_string(line, '$.url') END AS url,
+  CASE WHEN json_type(line, '$.title') = 'VARCHAR' THEN json_extract_string(line, '$.title') END AS title,
+  CASE WHEN json_type(line, '$.body_text') = 'VARCHAR' THEN json_extract_string(line, '$.body_text') END AS body_text,
+  CASE WHEN json_type(line, '$.word_count') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(line, '$.word_count') AS BIGINT) END AS word_count,
+  CASE WHEN json_type(line, '$.char_count') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(line, '$.char_count') AS BIGINT) END AS char_count,
+  CASE WHEN json_type(line, '$.language') = 'VARCHAR' THEN json_extract_string(line, '$.language') END AS language,
+  CASE WHEN json_type(line, '$.content_type') = 'VARCHAR' THEN json_extract_string(line, '$.content_type') END AS content_type,
+  CASE WHEN json_type(line, '$.fetched_at') = 'VARCHAR' THEN json_extract_string(line, '$.fetched_at') END AS fetched_at,
+  CASE WHEN json_type(line, '$.reading_time_minutes') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(line, '$.reading_time_minutes') AS DOUBLE) END AS reading_time_minutes,
+  CASE WHEN json_type(line, '$.has_code') = 'BOOLEAN' THEN CAST(json_extract(line, '$.has_code') AS BOOLEAN) END AS has_code,
+  CASE WHEN json_type(line, '$.has_images') = 'BOOLEAN' THEN CAST(json_extract(line, '$.has_images') AS BOOLEAN) END AS has_images
+FROM collection_lines
+WHERE NOT regexp_matches(line, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
+  AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+# Reference SQL (DuckDB): written and blank lines per output file.
+COUNT_WRITTEN_SQL = r"""
+SELECT file_name,
+  CAST(count(*) FILTER (WHERE NOT regexp_matches(line, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')) AS BIGINT) AS written,
+  CAST(count(*) FILTER (WHERE regexp_matches(line, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')) AS BIGINT) AS blank
+FROM collection_lines GROUP BY file_name
+"""

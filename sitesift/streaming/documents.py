@@ -37,23 +37,26 @@ def process_batch(batch: DataFrame, collection_docs: DataFrame, sink_path: str,
 
 def start_document_stream(
     spark: SparkSession,
-    source_path: str,
+    source_dir: str,
     collection_docs: DataFrame,
     sink_path: str,
     checkpoint_path: str,
     cfg: DocumentConfig,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_glob: str = "*.parquet",
 ) -> StreamingQuery:
-    """Start the stream of captures (parquet files under ``source_path``) into ``sink_path``.
+    """Start the stream of captures (parquet files named by ``file_glob`` landing in ``source_dir``)
+    into ``sink_path``.
 
-    Progress is checkpointed in ``checkpoint_path``; restarting with the same paths resumes.
+    Progress is checkpointed in ``checkpoint_path``; restarting with the same paths resumes where
+    the last committed micro-batch ended, and a replayed micro-batch writes nothing new.
     """
     init_sink(spark, sink_path)
-    reader = spark.readStream.schema(schemas.CAPTURES)
+    reader = spark.readStream.schema(schemas.CAPTURES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    stream = reader.parquet(source_dir)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
         lambda df, _batch_id: process_batch(df, collection_docs, sink_path, cfg)
     )
