@@ -25,7 +25,7 @@ from sitesift.operators import links as LK
 from sitesift.operators.html import html_elements, html_tokens
 from sitesift.plans import documents as D
 from sitesift.plans import pages as P
-from sitesift.session import ensure_checkpoint_dir
+from sitesift.session import ensure_checkpoint_dir, spread_pages
 from sitesift.sources import collection as COL
 from sitesift.sources import tables as T
 from sitesift.sources.captures import distinct_captures, first_fetches, successful_pages
@@ -280,7 +280,7 @@ def resume_filter(spark: SparkSession, d: str) -> DataFrame:
 
 def html_elements_job(spark: SparkSession, d: str) -> DataFrame:
     """Flat element table of every successful page."""
-    tokens = html_tokens(_pages(spark, d).select("capture_id", "html").repartition("capture_id"))
+    tokens = html_tokens(spread_pages(_pages(spark, d).select("capture_id", "html")))
     el = html_elements(tokens)
     return el.filter(F.col("kind").isin("start", "raw")).select(
         "capture_id", "pos", "end", "tag", "id", "classes", "role", "matched"
@@ -289,7 +289,7 @@ def html_elements_job(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_entities_job(spark: SparkSession, d: str) -> DataFrame:
     """Character references in page text: how often, on how many pages, and what they decode to."""
-    tokens = html_tokens(_pages(spark, d).select("capture_id", "html").repartition("capture_id"))
+    tokens = html_tokens(spread_pages(_pages(spark, d).select("capture_id", "html")))
     refs = tokens.filter(F.col("kind") == "text").select("capture_id", F.explode(references(F.col("raw"))).alias("entity"))
     counts = refs.groupBy("entity").agg(
         F.count("*").cast("bigint").alias("occurrences"), F.countDistinct("capture_id").cast("bigint").alias("pages")

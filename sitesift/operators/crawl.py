@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesift.functions.urls import first_skip_rule, normalize_url
-from sitesift.session import ensure_checkpoint_dir
+from sitesift.session import materialize
 from sitesift.sources.rules import Rules
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def crawl_sites(seeds: DataFrame, edges: DataFrame, ok_urls: DataFrame, rules: Rules,

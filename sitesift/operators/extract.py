@@ -21,6 +21,7 @@ from sitesift.operators.html import (
     with_end_stats,
 )
 from sitesift.sources.rules import Rules
+from sitesift.session import spread_pages
 
 DOCUMENT_TAG = "[document]"
 STRATEGIES = ["listing", "semantic", "role", "class", "largest", "body"]
@@ -32,7 +33,7 @@ def page_model(pages: DataFrame, rules: Rules) -> DataFrame:
     The pages are hash-partitioned by capture_id once; all later windows and per-page aggregates
     reuse that partitioning.
     """
-    tokens = html_tokens(pages.select("capture_id", "html").repartition("capture_id"))
+    tokens = html_tokens(spread_pages(pages.select("capture_id", "html")))
     model = with_end_stats(annotate(html_elements(tokens), rules))
     return model.withColumn("testid", attr("data-testid"))
 

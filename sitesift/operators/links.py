@@ -9,6 +9,7 @@ from sitesift.functions.text import ws_strip
 from sitesift.functions.urls import first_skip_rule, netloc, normalize_url, resolve_url, split_url
 from sitesift.operators.html import attr, has_attr, html_tokens
 from sitesift.sources.rules import Rules
+from sitesift.session import spread_pages
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     Columns: capture_id, link_pos, src_url, href, resolved, dst_url.
     Only the tokenizer is needed (no element pairing), so this is a narrow per-page job.
     """
-    tokens = html_tokens(pages.select("capture_id", "html").repartition("capture_id"))
+    tokens = html_tokens(spread_pages(pages.select("capture_id", "html")))
     anchors = tokens.filter((F.col("kind") == "start") & (F.col("tag") == "a") & has_attr("href")).select(
         "capture_id", "pos", ws_strip(attr("href")).alias("href")
     ).filter(F.col("href") != "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.text import full_text
 from sitesift.operators import extract as X
-from sitesift.session import ensure_checkpoint_dir
+from sitesift.session import materialize
 from sitesift.sources.captures import distinct_captures
 from sitesift.sources.rules import Rules
 from sitesift.sources.tables import is_success
@@ -20,17 +20,6 @@ MODEL_COLUMNS = [
 ]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate to the reliable checkpoint folder and read it back.
-
-    Several extractors read the page model; cutting lineage here means the pages are tokenised
-    once, later plans start from the written table (small plans, fast analysis), and a lost
-    executor recomputes from the checkpoint instead of from the raw html.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def shared_model(pages: DataFrame, rules: Rules) -> DataFrame:
     """The page model of the given pages, materialised once (hash-partitioned by capture_id)."""
     model = X.page_model(pages, rules).select(*MODEL_COLUMNS)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,6 +51,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate to the reliable checkpoint folder and continue from it.
+
+    The rows are cached while the checkpoint is written, so they are computed once; afterwards the
+    plan starts from the written files (short lineage, fast analysis), and a lost executor
+    recomputes from them instead of from the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def spread_pages(pages: DataFrame, key: str = "capture_id") -> DataFrame:
+    """Hash-partition pages by ``key`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Tokenising html multiplies a row into hundreds of tokens, so the work per input byte is high.
+    A fixed partition count keeps adaptive execution from merging the small html input into a
+    single task, and the per-page windows that follow reuse this partitioning without a shuffle.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, key)
+
+
 def utc_session(spark: SparkSession) -> None:
     """All timestamps are interpreted and formatted in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
