@@ -72,3 +72,19 @@ def assert_same_rows(df, table_dir: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, diff[:5]
+
+
+@pytest.fixture(scope="session")
+def rules(spark, sf001):
+    from sitesift.sources.rules import load_rules
+    from sitesift.sources.tables import read_rules
+
+    return load_rules(read_rules(spark, sf001))
+
+
+@pytest.fixture(scope="session")
+def stops(spark, sf001):
+    from sitesift.sources.rules import load_stop_words
+    from sitesift.sources.tables import read_stop_words
+
+    return load_stop_words(read_stop_words(spark, sf001))
