@@ -22,6 +22,7 @@ from sitesift.operators import enrich as E
 from sitesift.operators import keywords as K
 from sitesift.operators.language import detect_language
 from sitesift.plans.pages import extracted_pages
+from sitesift.session import materialize
 from sitesift.sources.captures import distinct_captures
 from sitesift.sources.collection import collection_urls
 from sitesift.sources.rules import Rules, StopWords
@@ -81,7 +82,9 @@ def build_documents(raw: DataFrame, known_urls: DataFrame, cfg: DocumentConfig,
     """
     cands = candidate_captures(raw, known_urls)
     extracted = extracted_pages(cands.select("capture_id", "url", "html"), cfg.rules)
-    chosen = choose_documents(cands, extracted, order_col)
+    # Four branches (enrichment, phrases, keyword lists, language) read the chosen pages: write
+    # them once so the extraction behind them runs once.
+    chosen = materialize(choose_documents(cands, extracted, order_col))
     return documents_from_pages(chosen, cfg)
 
 
