@@ -25,7 +25,7 @@ from sitesift.operators import links as LK
 from sitesift.operators.html import html_elements, html_tokens
 from sitesift.plans import documents as D
 from sitesift.plans import pages as P
-from sitesift.session import ensure_checkpoint_dir, spread_pages
+from sitesift.session import ensure_checkpoint_dir, materialize, spread_pages
 from sitesift.sources import collection as COL
 from sitesift.sources import tables as T
 from sitesift.sources.captures import distinct_captures, first_fetches, successful_pages
@@ -537,6 +537,30 @@ def scrape_sites(spark: SparkSession, d: str) -> DataFrame:
     return _scrape_outcomes(spark, d)
 
 
+def run_site_job(spark: SparkSession, d: str, out_path: str) -> DataFrame:
+    """Run the whole site job: crawl every seed, append the documents of the urls it writes to
+    ``out_path`` as JSON lines, and return the per-url outcomes.
+
+    The outcomes are written once (reliable checkpoint) so the documents and the returned rows
+    agree. Urls already in the collection or in ``out_path`` are skipped before extraction, so a
+    rerun appends nothing.
+    """
+    outcomes = materialize(_scrape_outcomes(spark, d))
+    written = outcomes.filter(F.col("outcome") == "written").select("url")
+    raw = T.read_captures(spark, d)
+    chosen = raw.withColumn("_n", normalize_url(F.col("url"))).join(
+        written.select(F.col("url").alias("_n")), "_n", "left_semi").drop("_n")
+    known = D.known_urls_of(_docs(spark, d), D.read_documents(spark, out_path) if _exists(spark, out_path) else None)
+    D.append_documents(D.build_documents(chosen, known, _doc_config(spark, d)), out_path)
+    return outcomes
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def seed_run_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl request: visited, written, failed and skipped urls of the site job."""
     o = _scrape_outcomes(spark, d).groupBy("seed_id").agg(

@@ -144,3 +144,20 @@ def known_urls_of(collection_docs: DataFrame, output_docs: DataFrame | None = No
     if output_docs is not None:
         known = known.unionByName(collection_urls(output_docs)).distinct()
     return known
+
+
+def compacted_documents(docs: DataFrame) -> DataFrame:
+    """The collection with one document per url: the first written one (smallest line_id).
+
+    docs: typed collection documents with line_id (``read_collection``). Documents without a url
+    are left out. The grouping is by url, so a url repeated many times is still one small group.
+    """
+    kept = docs.filter(F.col("url").isNotNull()).groupBy("url").agg(F.min("line_id").alias("line_id"))
+    return docs.join(kept.select("line_id"), "line_id", "left_semi")
+
+
+def write_compacted(docs: DataFrame, path: str) -> None:
+    """Write the compacted collection as JSON lines to a new folder (an existing one is an error)."""
+    compacted_documents(docs).select(*DOC_COLUMNS).write.mode("errorifexists").option(
+        "ignoreNullFields", "false"
+    ).json(path)

@@ -56,3 +56,16 @@ def test_writer_round_trip_and_resume(spark, tmp_path):
     known = known_urls_of(read_collection(_lines(spark)), read_documents(spark, out))
     again = docs.join(known, "url", "left_anti")
     assert again.filter(F.col("url").isNotNull()).count() == 0
+
+
+def test_compacted_collection_keeps_first_line_per_url(spark, tmp_path):
+    from sitesift.operators.analytics import compact_collection
+    from sitesift.plans.documents import write_compacted
+
+    docs = read_collection(_lines(spark))
+    summary = {r.url: (r.kept_line_id, r.copies) for r in compact_collection(docs).collect()}
+    assert summary == {"http://h/a": (1, 2), "http://h/b": (3, 1)}
+    out = str(tmp_path / "compacted")
+    write_compacted(docs, out)
+    back = read_documents(spark, out).collect()
+    assert sorted(r.url for r in back) == ["http://h/a", "http://h/b"]

@@ -57,3 +57,15 @@ def test_language_accuracy_at_least_ninety_percent(spark, data_root):
     rows = language_accuracy(samples, train_language_profiles(samples)).collect()
     assert {r.lang for r in rows} == {"en", "de", "fr", "es"}
     assert all(r.accuracy >= 0.9 for r in rows), rows
+
+
+def test_site_job_writes_each_written_url_once(spark, sf001, tmp_path):
+    from sitesift import jobs
+
+    out = str(tmp_path / "site_docs")
+    outcomes = jobs.run_site_job(spark, sf001, out)
+    written = {r.url for r in outcomes.filter(F.col("outcome") == "written").collect()}
+    docs = read_documents(spark, out)
+    assert sorted(r.url for r in docs.collect()) == sorted(written)
+    jobs.run_site_job(spark, sf001, out)
+    assert read_documents(spark, out).count() == len(written)
