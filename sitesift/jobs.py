@@ -723,11 +723,24 @@ def top_keywords_by_site(spark: SparkSession, d: str) -> DataFrame:
     per_page = kws.select("capture_id", F.explode(F.array_distinct("keywords")).alias("keyword")).join(
         pages.select("capture_id", netloc(normalize_url(F.col("url"))).alias("host")), "capture_id")
     counts = per_page.groupBy("host", "keyword").agg(F.count("*").cast("bigint").alias("pages"))
-    r = Window.partitionBy("host").orderBy(F.col("pages").desc(), F.col("keyword"))
-    return counts.withColumn("rank", F.row_number().over(r).cast("int")).filter(F.col("rank") <= 20).select(
+    return top_per_group(counts, "host", [F.col("pages").desc(), F.col("keyword")], 20).select(
         "host", "rank", "keyword", "pages")
 
 
+def top_per_group(df: DataFrame, key: str, order: list, k: int, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows per ``key`` under ``order``, with a 1-based ``rank``; exact.
+
+    Rows are spread over ``buckets`` salted sub-groups (by hash of the whole row), each keeps its own
+    first k, and the final ranking sees at most buckets * k rows per key. A key holding a third of
+    all rows is thus never sorted in one task.
+    """
+    salted = df.withColumn("_salt", F.abs(F.xxhash64(*df.columns)) % buckets)
+    local = Window.partitionBy(key, "_salt").orderBy(*order)
+    kept = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_salt", "_r")
+    final = Window.partitionBy(key).orderBy(*order)
+    return kept.withColumn("rank", F.row_number().over(final).cast("int")).filter(F.col("rank") <= k)
+
+
 def crawl_page_types(spark: SparkSession, d: str) -> DataFrame:
     """Page-type mix of the pages each crawl reaches, by depth."""
     rules = _rules(spark, d)

@@ -65,11 +65,22 @@ def crawl_sites(seeds: DataFrame, edges: DataFrame, ok_urls: DataFrame, rules: R
         first = cand.groupBy("seed_id", "dst_url").agg(
             F.min(F.struct("parent_ord", "link_pos")).alias("o"),
             F.first("seen").alias("seen"), F.first("max_pages").alias("max_pages"),
-        )
-        w = Window.partitionBy("seed_id").orderBy(F.col("o.parent_ord"), F.col("o.link_pos"))
-        new = first.withColumn("ord", (F.row_number().over(w) + F.col("seen")).cast("bigint")).filter(
-            F.col("ord") <= F.col("max_pages")
-        ).select("seed_id", F.col("dst_url").alias("url"), F.lit(depth + 1).alias("depth"), "ord")
+        ).select("seed_id", "dst_url", "o.parent_ord", "o.link_pos", "seen", "max_pages")
+        # Queue order is (parent ord, link position). Ranking all of a hot seed's targets in one
+        # window would put them in one task, so rank in two bounded steps: new targets per parent
+        # (a window over the parents of one seed, at most max_pages rows since the level was
+        # capped), then targets within one parent (at most that page's links).
+        per_parent = first.groupBy("seed_id", "parent_ord").agg(
+            F.count("*").alias("k"), F.first("seen").alias("seen"), F.first("max_pages").alias("max_pages"))
+        earlier = Window.partitionBy("seed_id").orderBy("parent_ord").rowsBetween(Window.unboundedPreceding, -1)
+        per_parent = per_parent.withColumn("before", F.coalesce(F.sum("k").over(earlier), F.lit(0))).filter(
+            F.col("seen") + F.col("before") < F.col("max_pages")
+        ).select("seed_id", "parent_ord", "before")
+        in_parent = Window.partitionBy("seed_id", "parent_ord").orderBy("link_pos")
+        new = first.join(per_parent, ["seed_id", "parent_ord"]).withColumn(
+            "ord", (F.col("seen") + F.col("before") + F.row_number().over(in_parent)).cast("bigint")
+        ).filter(F.col("ord") <= F.col("max_pages")).select(
+            "seed_id", F.col("dst_url").alias("url"), F.lit(depth + 1).alias("depth"), "ord")
         new = new.join(ok, "url", "left").select(
             "seed_id", "url", "depth", "ord", F.coalesce(F.col("fetched_ok"), F.lit(False)).alias("fetched_ok")
         )
