@@ -29,6 +29,7 @@ from sitesift.session import ensure_checkpoint_dir, materialize, spread_pages
 from sitesift.sources import collection as COL
 from sitesift.sources import tables as T
 from sitesift.sources.captures import distinct_captures, first_fetches, successful_pages
+from sitesift.sources.collection import VALID_DOCUMENTS_SQL
 from sitesift.sources.rules import Rules, StopWords, load_rules, load_stop_words
 from sitesift.streaming.documents import start_document_stream
 
@@ -270,6 +271,22 @@ def dedupe_within_run(spark: SparkSession, d: str) -> DataFrame:
     return first_fetches(T.read_captures(spark, d))
 
 
+# Reference SQL (DuckDB): captured urls not in the collection, and per-site coverage.
+RESUME_FILTER_SQL = f"""
+SELECT DISTINCT normalized AS url FROM ({URL_PARTS_SQL.format(source="SELECT url FROM web_captures")})
+WHERE normalized NOT IN (SELECT url FROM ({VALID_DOCUMENTS_SQL}) WHERE url IS NOT NULL)"""
+
+COLLECTION_COVERAGE_SQL = f"""
+WITH ok AS (
+  SELECT DISTINCT normalized AS url, netloc AS host
+  FROM ({URL_PARTS_SQL.format(source="SELECT url, status, html FROM web_captures")})
+  WHERE status BETWEEN 200 AND 299 AND html IS NOT NULL AND length(html) > 0
+), known AS (SELECT DISTINCT url FROM ({VALID_DOCUMENTS_SQL}) WHERE url IS NOT NULL)
+SELECT host, CAST(count(*) AS BIGINT) AS captured,
+  CAST(count(known.url) AS BIGINT) AS in_collection, CAST(count(*) - count(known.url) AS BIGINT) AS missing
+FROM ok LEFT JOIN known ON ok.url = known.url GROUP BY host"""
+
+
 def resume_filter(spark: SparkSession, d: str) -> DataFrame:
     """Captured urls not yet in the collection."""
     urls = T.read_captures(spark, d).select(normalize_url(F.col("url")).alias("url")).distinct()

@@ -198,3 +198,6 @@ FROM docs"""
 
 DATE_RANGE_SQL = f"""{_DOCS}
 SELECT min(nullif(fetched_at, '')) AS first_fetched_at, max(nullif(fetched_at, '')) AS last_fetched_at FROM docs"""
+
+COMPACT_COLLECTION_SQL = f"""{_DOCS}
+SELECT url, min(line_id) AS kept_line_id, CAST(count(*) AS BIGINT) AS copies FROM docs WHERE url IS NOT NULL GROUP BY url"""

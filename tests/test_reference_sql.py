@@ -28,6 +28,9 @@ CASES = [
     (jobs.dedupe_within_run, jobs.DEDUPE_WITHIN_RUN_SQL),
     (jobs.same_site, jobs.SAME_SITE_SQL),
     (jobs.run_output_name, jobs.RUN_OUTPUT_NAME_SQL),
+    (jobs.resume_filter, jobs.RESUME_FILTER_SQL),
+    (jobs.collection_coverage, jobs.COLLECTION_COVERAGE_SQL),
+    (jobs.compact_collection, analytics.COMPACT_COLLECTION_SQL),
 ]
 
 
