@@ -82,6 +82,12 @@ def decode_entities(col: Column) -> Column:
     return F.when(F.instr(col, "&") > 0, decoded).otherwise(col)
 
 
+def is_known_reference(ref: Column) -> Column:
+    """True for numeric references and for named ones in the HTML5 list."""
+    name = F.regexp_replace(F.substring(ref, 2, 1_000_000), ";$", "")
+    return ref.startswith("&#") | F.try_element_at(_named_map(), name).isNotNull()
+
+
 def references(col: Column) -> Column:
     """All character references of a string, as written, in order."""
     return F.regexp_extract_all(col, F.lit(REFERENCE), 0)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitesift.functions.entities import decode_reference, references
+from sitesift.functions.entities import decode_reference, is_known_reference, references
 from sitesift.functions.text import char_count, clean_text, reading_time, word_count
 from sitesift.functions.urls import URL_PARTS_SQL, netloc, normalize_url, split_url
 from sitesift.operators import analytics as A
@@ -307,7 +307,9 @@ def html_elements_job(spark: SparkSession, d: str) -> DataFrame:
 def decode_entities_job(spark: SparkSession, d: str) -> DataFrame:
     """Character references in page text: how often, on how many pages, and what they decode to."""
     tokens = html_tokens(spread_pages(_pages(spark, d).select("capture_id", "html")))
-    refs = tokens.filter(F.col("kind") == "text").select("capture_id", F.explode(references(F.col("raw"))).alias("entity"))
+    refs = tokens.filter(F.col("kind") == "text").select(
+        "capture_id", F.explode(references(F.col("raw"))).alias("entity")
+    ).filter(is_known_reference(F.col("entity")))
     counts = refs.groupBy("entity").agg(
         F.count("*").cast("bigint").alias("occurrences"), F.countDistinct("capture_id").cast("bigint").alias("pages")
     )

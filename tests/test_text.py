@@ -42,3 +42,14 @@ def test_reading_time_rounds_half_up(spark):
     for w, r in got.items():
         want = int(w * 100 / 200 + 0.5 + 1e-9) / 100 if w % 2 else w / 200
         assert abs(r - want) < 1e-9, (w, r, want)
+
+
+def test_character_references(spark):
+    from sitesift.functions.entities import decode_entities, decode_reference, is_known_reference
+
+    df = spark.createDataFrame([("&amp;",), ("&eacute;",), ("&#233;",), ("&#xE9;",), ("&#150;",), ("&nosuch;",)], "r string")
+    got = df.select(decode_reference(F.col("r")).alias("d"), is_known_reference(F.col("r")).alias("k")).collect()
+    assert [r.d for r in got] == ["&", "é", "é", "é", "–", "&nosuch;"]
+    assert [r.k for r in got] == [True, True, True, True, True, False]
+    text = spark.createDataFrame([("a &amp; b &copy; &nosuch; &#x41;",)], "t string")
+    assert text.select(decode_entities(F.col("t"))).first()[0] == "a & b © &nosuch; A"
