@@ -201,3 +201,13 @@ SELECT min(nullif(fetched_at, '')) AS first_fetched_at, max(nullif(fetched_at, '
 
 COMPACT_COLLECTION_SQL = f"""{_DOCS}
 SELECT url, min(line_id) AS kept_line_id, CAST(count(*) AS BIGINT) AS copies FROM docs WHERE url IS NOT NULL GROUP BY url"""
+
+DISTRIBUTION_SHARES_SQL = f"""{_DOCS}, d AS (
+  SELECT 'language' AS dimension, coalesce(language, 'unknown') AS value, count(*) AS documents FROM docs GROUP BY 2
+  UNION ALL
+  SELECT 'content_type', coalesce(content_type, 'unknown'), count(*) FROM docs GROUP BY 2
+)
+SELECT dimension, value, CAST(documents AS BIGINT) AS documents,
+  CAST(round(CAST(100.0::DOUBLE * documents / (SELECT count(*) FROM docs) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS percent,
+  CAST(row_number() OVER (PARTITION BY dimension ORDER BY documents DESC, value) AS INTEGER) AS position
+FROM d"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.resume_filter, jobs.RESUME_FILTER_SQL),
     (jobs.collection_coverage, jobs.COLLECTION_COVERAGE_SQL),
     (jobs.compact_collection, analytics.COMPACT_COLLECTION_SQL),
+    (jobs.distribution_shares, analytics.DISTRIBUTION_SHARES_SQL),
 ]
 
 
