@@ -211,3 +211,18 @@ SELECT dimension, value, CAST(documents AS BIGINT) AS documents,
   CAST(round(CAST(100.0::DOUBLE * documents / (SELECT count(*) FROM docs) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS percent,
   CAST(row_number() OVER (PARTITION BY dimension ORDER BY documents DESC, value) AS INTEGER) AS position
 FROM d"""
+
+COLLECTION_STATS_SQL = f"""{_DOCS},
+langs AS (SELECT coalesce(language, 'unknown') AS k, CAST(count(*) AS BIGINT) AS v FROM docs GROUP BY 1),
+types AS (SELECT coalesce(content_type, 'unknown') AS k, CAST(count(*) AS BIGINT) AS v FROM docs GROUP BY 1)
+SELECT CAST(count(*) AS BIGINT) AS total_documents,
+  CAST(round(CAST(avg(coalesce(word_count, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_word_count,
+  min(coalesce(word_count, 0)) AS min_word_count, max(coalesce(word_count, 0)) AS max_word_count,
+  CAST(round(CAST(avg(coalesce(char_count, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_char_count,
+  CAST(round(CAST(avg(coalesce(reading_time_minutes, 0)) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_reading_time,
+  (SELECT coalesce(map_from_entries(list(struct_pack(k := k, v := v))), MAP {{}}) FROM langs) AS languages,
+  (SELECT coalesce(map_from_entries(list(struct_pack(k := k, v := v))), MAP {{}}) FROM types) AS content_types,
+  CAST(count(*) FILTER (WHERE coalesce(has_code, false)) AS BIGINT) AS with_code,
+  CAST(count(*) FILTER (WHERE coalesce(has_images, false)) AS BIGINT) AS with_images,
+  min(nullif(fetched_at, '')) AS first_fetched_at, max(nullif(fetched_at, '')) AS last_fetched_at
+FROM docs"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.collection_coverage, jobs.COLLECTION_COVERAGE_SQL),
     (jobs.compact_collection, analytics.COMPACT_COLLECTION_SQL),
     (jobs.distribution_shares, analytics.DISTRIBUTION_SHARES_SQL),
+    (jobs.collection_stats, analytics.COLLECTION_STATS_SQL),
 ]
 
 
