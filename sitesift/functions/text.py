@@ -75,3 +75,12 @@ def full_text(title: Column, body: Column) -> Column:
     t = F.when(F.coalesce(F.length(title), F.lit(0)) > 0, F.concat(title, F.lit(" "))).otherwise(F.lit(""))
     b = F.when(F.coalesce(F.length(body), F.lit(0)) > 0, body).otherwise(F.lit(""))
     return F.concat(t, b)
+
+
+# Reference SQL (DuckDB): the text cleaning applied to the labelled sample texts, same patterns.
+CLEAN_TEXT_SQL = f"""
+SELECT sample_id,
+  regexp_replace(regexp_replace(
+    regexp_replace(regexp_replace(regexp_replace(text, '{INVISIBLE}', '', 'g'), '{WS}+', ' ', 'g'), '^ | $', '', 'g'),
+    ' *\\|+ *', ' ', 'g'), ' *•+ *', ' ', 'g') AS cleaned
+FROM lang_samples WHERE text IS NOT NULL"""

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows
 from sitesift import jobs
-from sitesift.functions import urls
+from sitesift.functions import text, urls
 from sitesift.operators import analytics
 from sitesift.sources import collection
 
@@ -33,6 +33,7 @@ CASES = [
     (jobs.compact_collection, analytics.COMPACT_COLLECTION_SQL),
     (jobs.distribution_shares, analytics.DISTRIBUTION_SHARES_SQL),
     (jobs.collection_stats, analytics.COLLECTION_STATS_SQL),
+    (jobs.clean_text_samples, text.CLEAN_TEXT_SQL),
 ]
 
 
