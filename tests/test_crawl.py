@@ -74,3 +74,15 @@ def test_shortest_depth_is_bfs_distance(spark):
                     dist[dst] = dist[u] + 1
                     q.append(dst)
         assert {u: h for (s, u), h in got.items() if s == seed_id} == dist
+
+
+def test_skip_matching_seed_gives_empty_crawl(spark, rules):
+    seeds = spark.createDataFrame(
+        [(1, "http://h.example/login", 10, 3), (2, "http://h.example/#main", 10, 3)],
+        "seed_id bigint, start_url string, max_pages int, max_depth int")
+    edges = spark.createDataFrame(
+        [(1, "http://h.example/login", "http://h.example/a", 0), (2, "http://h.example/", "http://h.example/a", 0)],
+        "seed_id bigint, src_url string, dst_url string, link_pos int")
+    ok = spark.createDataFrame([("http://h.example/login",), ("http://h.example/",)], "url string")
+    got = sorted((r.seed_id, r.url, r.depth, r.ord) for r in crawl_sites(seeds, edges, ok, rules).collect())
+    assert got == [(2, "http://h.example/", 0, 1), (2, "http://h.example/a", 1, 2)]
