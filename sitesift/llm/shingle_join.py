@@ -5,13 +5,14 @@ Jaccard similarity reaches ``percent``/100. Links are found through prefixes und
 orders of the shingles:
 
 1. Documents with the same set form one class and take part once.
-2. Shingles that occur in one class only can never be common, so each class keeps its *shared*
-   shingles, ranked rarest first. If two classes have ``o`` shingles in common, the rarest common one
-   stands at rank ``shared - o + 1`` or before in both; the sizes fix the least ``o``. Joining on
-   shingles under that rank condition gives all candidates, and passages that many documents hold
-   stand at the end of the order, out of reach.
-3. A candidate must pass the same rank condition under two further orders (ascending and descending
-   shingle hash) before its sets are compared.
+2. Under the order of the shingles' hashes, similar sets have many common shingles among the first ones.
+   Only this prefix, a quarter of a set and ``SPARE`` shingles more, is compared between documents.
+3. Within the prefix, shingles of one class only are dropped and the others ranked, rarest first. The sizes
+   of two sets fix how many common shingles their prefixes must have, and so the latest rank that the
+   rarest of them can take in either. Joining on shingles under that condition gives all candidates;
+   passages that many documents hold stand at the end of the order, out of reach.
+4. A candidate must also share a shingle in the prefixes under the descending hash order before the whole
+   sets, built again from the texts of candidates only, are compared.
 
 Groups of thousands of near copies would still give all their pairs. So each shingle first links its
 group to one central member, the components of those links are found, and only then do the members of
@@ -35,6 +36,10 @@ from pyspark.sql import types as T
 from sitesift.llm.components import connected_components
 from sitesift.llm.storage import keep
 
+#: Shingles in a prefix beyond those that it needs. More of them make candidates fewer and prefixes longer.
+SPARE = 128
+_SET = "class long, n long, shingles array<long>"
+
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``width`` words of one text.
@@ -55,19 +60,40 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The size of each text's set and a hash of the set that names its class."""
+    for batch in batches:
+        sets = (shingle_hashes(t, width) for t in batch.column(2).to_pylist())
+        found = [(len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None) for s in sets]
+        sizes, classes = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())],
+            ["doc_id", "version", "n_shingles", "class"],
+        )
+
+
+def _outside(n: Column, percent: int) -> Column:
+    """How many shingles at the end of a set of size n its prefix leaves out."""
+    return F.greatest(F.ceil(n * percent / 100 - F.lit(1e-9)) - SPARE, F.lit(0))
+
+
+def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """Each text's class, the size of its set, and the set's shingles: all, or those of its prefix."""
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
-            sets = [shingle_hashes(t, width) for t in part.column(1).to_pylist()]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            shingles = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate(sets))
-            )
-            keys = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            sets = [s for t in batch.column(0).slice(at, 512).to_pylist() if len(s := shingle_hashes(t, width))]
+            if not sets:
+                continue
+            classes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
+            left_out = [0 if whole else max(0, -(-len(s) * percent // 100) - SPARE) for s in sets]
+            parts = [s[: len(s) - n] for s, n in zip(sets, left_out, strict=True)]
+            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(keys, pa.int64()), shingles],
-                ["doc_id", "n_shingles", "class", "shingles"],
+                [
+                    pa.array(classes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts))),
+                ],
+                ["class", "n", "shingles"],
             )
 
 
@@ -77,34 +103,36 @@ def _least_common(n: Column, m: Column, percent: int) -> Column:
 
 
 def _in_reach(x: str, y: str, percent: int) -> Column:
-    """Whether a shingle can be the first common one of x and y in the order that ``rank`` counts."""
-    o = _least_common(F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
-    return (F.col(f"{x}.rank") <= F.col(f"{x}.shared") - o + 1) & (F.col(f"{y}.rank") <= F.col(f"{y}.shared") - o + 1)
-
-
-def _prefix_meets(x: str, y: str, percent: int, last: bool) -> Column:
-    """Whether x and y share a shingle in their prefixes under the ascending or descending hash order."""
-    o = _least_common(F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
-
-    def prefix(side: str) -> Column:
-        size = (F.col(f"{side}.shared") - o + 1).cast("int")
-        start = -size if last else F.lit(1)
-        return F.slice(F.col(f"{side}.common"), start, size)
-
-    enough = F.least(F.col(f"{x}.shared"), F.col(f"{y}.shared")) >= o
-    return F.when(enough, F.arrays_overlap(prefix("x"), prefix("y"))).otherwise(False)
+    """Whether a shingle can be the rarest common one in the prefixes of x and y."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    o = _least_common(n, m, percent) - F.greatest(_outside(n, percent), _outside(m, percent))
+    sizes = F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    return sizes & (F.col(f"{x}.rank") <= F.col(f"{x}.shared") - o + 1) & (F.col(f"{y}.rank") <= F.col(f"{y}.shared") - o + 1)
+
+
+def _verified(pairs: DataFrame, described: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are similar enough."""
+    pairs = keep(pairs)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    versions = described.join(needed, "class").groupBy("class").agg(F.min("version").alias("version")).select("version")
+    whole = (
+        texts.join(versions, "version", "left_semi").dropDuplicates(["version"]).select("text")
+        .mapInArrow(lambda batches: _sets(batches, width, percent, whole=True), _SET)
+        .dropDuplicates(["class"])
+    )
+    whole = keep(whole)
 
+    def last(side: str) -> Column:
+        size = (F.size(f"{side}.shingles") - _least_common(F.size("x.shingles"), F.size("y.shingles"), percent) + 1).cast("int")
+        return F.slice(f"{side}.shingles", -size, size)
 
-def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of class ids whose sets are similar enough."""
-    sides = classes.select("class", "n", "shared", "common")
     joined = (
-        pairs.join(sides.select(F.col("class").alias("a"), F.struct("n", "shared", "common").alias("x")), "a")
-        .join(sides.select(F.col("class").alias("b"), F.struct("n", "shared", "common").alias("y")), "b")
-        .where(_prefix_meets("x", "y", percent, last=False) & _prefix_meets("x", "y", percent, last=True))
-        .withColumn("o", F.size(F.array_intersect("x.common", "y.common")))
+        pairs.join(whole.select(F.col("class").alias("a"), F.struct("shingles").alias("x")), "a")
+        .join(whole.select(F.col("class").alias("b"), F.struct("shingles").alias("y")), "b")
+        .where(F.arrays_overlap(last("x"), last("y")))
+        .withColumn("o", F.size(F.array_intersect("x.shingles", "y.shingles")))
     )
-    return joined.where(F.col("o") * 100 >= (F.col("x.n") + F.col("y.n") - F.col("o")) * percent).select("a", "b")
+    return joined.where(F.col("o") * 100 >= (F.size("x.shingles") + F.size("y.shingles") - F.col("o")) * percent).select("a", "b")
 
 
 def near_duplicates(
@@ -117,22 +145,23 @@ def near_duplicates(
     component that has only rows without an id has a null ``component_id``. An empty table gives an
     empty result. Other columns of ``docs`` are not read.
     """
-    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = T.StructType([narrow.schema["doc_id"]]).add("n_shingles", "long").add("class", "long").add("shingles", T.ArrayType(T.LongType()))
-    sets = keep(narrow.mapInArrow(lambda batches: _sets(batches, width), schema))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    schema = T.StructType([texts.schema["doc_id"]]).add("version", "long").add("n_shingles", "long").add("class", "long")
+    sets = keep(texts.mapInArrow(lambda batches: _described(batches, width), schema))
 
     # Shingles of more than one class. Copies of one set give a shingle equal smallest and largest class.
-    rows = sets.where("n_shingles > 0").select(
-        "class", F.col("n_shingles").alias("n"), F.explode("shingles").alias("shingle")
-    )
+    rows = texts.select("text").mapInArrow(lambda batches: _sets(batches, width, percent, whole=False), _SET)
+    rows = rows.select("class", "n", F.explode("shingles").alias("shingle"))
     shared = (
         rows.groupBy("shingle")
         .agg(F.count("*").alias("uses"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low < high")
         .select("shingle", "uses")
     )
-    # One row for each class that shares enough to have a partner at all, with its shared shingles.
-    enough = F.ceil(F.col("n") * percent / 100 - F.lit(1e-9))
+    # One row for each class that shares enough to have a partner at all: one of the smallest size allowed.
+    smallest = F.ceil(F.col("n") * percent / 100 - F.lit(1e-9))
+    enough = F.greatest(F.least(F.lit(SPARE), F.ceil(smallest * percent / 100 - F.lit(1e-9))), F.lit(1))
     classes = keep(
         rows.join(shared, "shingle")
         .select("class", "n", "shingle", "uses")
@@ -145,7 +174,6 @@ def near_duplicates(
             "class", "n", "shared",
             F.expr("aggregate(ranked, 0D, (s, r) -> s + r.uses)").alias("weight"),
             F.slice("ranked.shingle", F.lit(1), (F.col("shared") - enough + 1).cast("int")).alias("prefix"),
-            F.sort_array("ranked.shingle").alias("common"),
         )
     )
     postings = classes.select(
@@ -161,7 +189,7 @@ def near_duplicates(
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
     )
-    first = keep(_verified(to_hub, classes, percent))
+    first = keep(_verified(to_hub, sets, texts, width, percent))
     parts = connected_components(first).select(F.col("node").alias("class"), F.col("component").alias("part"))
 
     # Then members of different components: of each group, all outside the hub's component meet the rest.
@@ -182,7 +210,7 @@ def near_duplicates(
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
     )
-    links = first.unionByName(_verified(across, classes, percent))
+    links = first.unionByName(_verified(across, sets, texts, width, percent))
     groups = connected_components(links)
 
     # Back to documents: the smallest id of each class, then of each component.
