@@ -38,6 +38,8 @@ from sitesift.llm.storage import keep
 
 #: Shingles in a prefix beyond those that it needs. More of them make candidates fewer and prefixes longer.
 SPARE = 128
+#: Prefixes hold 48 bits of each hash, which shuffle smaller; a false meeting costs a comparison at most.
+_SHORT = (1 << 48) - 1
 _SET = "class long, n long, shingles array<long>"
 
 
@@ -86,7 +88,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, whole: bo
                 continue
             classes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
             left_out = [0 if whole else max(0, -(-len(s) * percent // 100) - SPARE) for s in sets]
-            parts = [s[: len(s) - n] for s, n in zip(sets, left_out, strict=True)]
+            parts = sets if whole else [(s[: len(s) - n] >> 16) & _SHORT for s, n in zip(sets, left_out, strict=True)]
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -152,7 +154,7 @@ def near_duplicates(
 
     # Shingles of more than one class. Copies of one set give a shingle equal smallest and largest class.
     rows = texts.select("text").mapInArrow(lambda batches: _sets(batches, width, percent, whole=False), _SET)
-    rows = rows.select("class", "n", F.explode("shingles").alias("shingle"))
+    rows = rows.select("class", F.explode("shingles").alias("shingle"))
     shared = (
         rows.groupBy("shingle")
         .agg(F.count("*").alias("uses"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -164,10 +166,11 @@ def near_duplicates(
     enough = F.greatest(F.least(F.lit(SPARE), F.ceil(smallest * percent / 100 - F.lit(1e-9))), F.lit(1))
     classes = keep(
         rows.join(shared, "shingle")
-        .select("class", "n", "shingle", "uses")
+        .select("class", "shingle", "uses")
         .distinct()
-        .groupBy("class", "n")
+        .groupBy("class")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("ranked"))
+        .join(sets.where("n_shingles > 0").groupBy("class").agg(F.max("n_shingles").alias("n")), "class")
         .withColumn("shared", F.size("ranked"))
         .where(F.col("shared") >= enough)
         .select(
