@@ -10,12 +10,13 @@ through the driver.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,36 +26,28 @@ from sitesift.llm.storage import keep
 #: Lengths are counted in units of so many tokens; half a unit a piece is lost on average.
 UNIT = 8
 _PIECES = "doc_id long, start long, ids binary, length long, doc_tokens long"
-#: A byte-level tokenizer always starts a new word before a single space between two visible characters.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
-_REMEMBERED = 500_000
+#: How byte-level tokenizers of this family split a text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Encodes texts word by word; words repeat, so most are looked up."""
+def byte_encoder(path: str) -> tiktoken.Encoding:
+    """An encoder with the ids of a byte-level BPE tokenizer file, several times as fast as its own library.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        words = [_WORD_START.split(t) for t in texts]
-        new = list({w for text in words for w in text if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+    The file's tokens are numbered in the order of their merges, which is what the encoder goes by.
+    """
+    with open(path, encoding="utf-8") as f:
+        stored = json.load(f)
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+    # The file writes visible bytes as themselves and the others as letters from code point 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    encoder = WordEncoder(path)
+    encoder = byte_encoder(path)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         names = ["doc_id", "start", "ids", "length", "doc_tokens"]
@@ -64,40 +57,42 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int
     rows: list[tuple] = []
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            doc_ids, texts = (batch.column(i).slice(at, 256).to_pylist() for i in (0, 1))
-            for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in texts]), strict=True):
-                ids += end
-                for start in range(0, len(ids), 4 * size):
-                    piece = ids[start : start + 4 * size]
-                    rows.append((doc_id, start // 4, piece, len(piece) // 4, len(ids) // 4))
-                    if len(rows) == 4096:
-                        yield batch_of(rows)
-                        rows = []
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+            for start in range(0, len(ids), 4 * size):
+                piece = ids[start : start + 4 * size]
+                rows.append((doc_id, start // 4, piece, len(piece) // 4, len(ids) // 4))
+                if len(rows) == 1024:
+                    yield batch_of(rows)
+                    rows = []
     if rows:
         yield batch_of(rows)
 
 
-def pack_documents(
+def token_pieces(
     docs: DataFrame, tokenizer_path: str, size: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return the pieces of all documents with their places in sequences.
+    """Return the encoded documents in pieces of at most ``size`` tokens.
 
     Columns: ``doc_id``; ``start``, the document's ids before the piece; ``ids``, little-endian unsigned
-    32-bit; ``length``; ``doc_tokens`` with the end id; ``sequence_id``; ``offset`` in the sequence, where
-    pieces follow one another without a gap. ``tokenizer_path`` names a tokenizer file that every
-    executor can read.
+    32-bit; ``length``; ``doc_tokens`` with the end id. ``tokenizer_path`` names a tokenizer file that every
+    executor can read. A null or empty text is one piece with the end id alone. Other columns are not read.
+    """
+    narrow = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    return narrow.mapInArrow(lambda batches: _pieces(batches, tokenizer_path, size, end_id), _PIECES)
 
-    A null or empty text is one piece with the end id alone. Rows that repeat an id, or have none, are
-    separate documents. An empty table gives an empty result. Other columns are not read.
+
+def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with the columns ``doc_id``, ``start`` and ``length``.
+
+    In a sequence, of ``size`` tokens at most, pieces follow one another without a gap. All columns of
+    ``pieces`` travel along: leave out ``ids`` where spans are enough. Rows that repeat an id, or have none,
+    are separate documents. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
+    spark = pieces.sparkSession
     unit = UNIT if size % UNIT == 0 else 1
-    narrow = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    pieces = keep(
-        narrow.mapInArrow(lambda batches: _pieces(batches, tokenizer_path, size, end_id), _PIECES)
-        .withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
-    )
+    columns = pieces.columns
+    pieces = keep(pieces.withColumn("units", F.ceil(F.col("length") / unit).cast("int")))
     histogram = {r["units"]: r["count"] for r in pieces.groupBy("units").count().collect()}
     plan = fill_sequences(histogram, size // unit)
 
@@ -112,12 +107,12 @@ def pack_documents(
 
     # Number the pieces of each length. Hashed groups keep a common length from being sorted in one task.
     groups = 64 + sum(histogram.values()) // 50_000
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
+    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     before = grouped.groupBy("units", "part").count().select(
         "units", "part",
         (F.sum("count").over(Window.partitionBy("units").orderBy("part")) - F.col("count")).alias("before"),
     )
-    order = Window.partitionBy("units", "part").orderBy("doc_id", "start", "doc_tokens", "ids")
+    order = Window.partitionBy("units", "part").orderBy(*columns)
     numbered = (
         grouped.withColumn("number", F.row_number().over(order) - 1)
         .join(before, ["units", "part"])
@@ -126,11 +121,11 @@ def pack_documents(
     placed = numbered.join(
         F.broadcast(places), (numbered.units == places.units) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high"))
     ).select(
-        "doc_id", "start", "ids", "length", "doc_tokens", "number", places.units.alias("units"),
+        *columns, "number", places.units.alias("units"),
         (F.col("first") + F.floor((F.col("number") - F.col("low")) / F.col("per"))).alias("sequence_id"),
     )
     filled = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "number")
     return placed.select(
-        "doc_id", "start", "ids", "length", "doc_tokens", "sequence_id",
+        *columns, "sequence_id",
         (F.sum("length").over(filled) - F.col("length")).alias("offset"),
     )

@@ -23,10 +23,13 @@ def tokenizer_file(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 1024, one row for each piece, with a checksum of its ids."""
-    packed = packing.pack_documents(read_table(spark, table_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return packed.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return packed_spans(read_table(spark, table_dir, "documents"))
+
+
+def packed_spans(docs: DataFrame) -> DataFrame:
+    """Where each part of each document stands in the sequences."""
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

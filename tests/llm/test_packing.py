@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sitesift.llm import packing
 from sitesift.llm.cutting_stock import fill_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+ENCODER, PLAIN = packing.byte_encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
 SCHEMA = "doc_id long, text string, length int"
 
 
@@ -28,7 +31,7 @@ def test_plan_places_every_piece_once(lengths):
 def test_packed_pieces_hold_all_tokens_without_gaps(spark):
     texts = ["a word or two", None, "", "the same text", "the same text", " ".join(f"w{i}" for i in range(3000)), "x" * 5000, "tab\t\n  end "]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(3, "the same text", 7), (None, "no id", 7)]
-    got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), TOKENIZER, size=64).collect()
+    got = packing.pack(packing.token_pieces(spark.createDataFrame(rows, SCHEMA), TOKENIZER, size=64), size=64).collect()
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
     want = Counter()
@@ -51,11 +54,16 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark):
 
 
 def test_empty_table(spark):
-    assert packing.pack_documents(spark.createDataFrame([], SCHEMA), TOKENIZER).count() == 0
+    assert packing.pack(packing.token_pieces(spark.createDataFrame([], SCHEMA), TOKENIZER)).count() == 0
 
 
-def test_word_starts_are_safe_cuts():
-    encoder = packing.WordEncoder(TOKENIZER)
-    for text in ["don't  stop\n now ", " a b ́c", "x <|endoftext|> y<|endoftext|>", "漢字 かな\x1c a", "1 2  3"]:
-        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aAbzéÉ漢字🙂 \n\t\x1c\xa0 ́'stre09٣-_<|>."), max_size=60))
+def test_ids_match_the_tokenizer(text):
+    for t in (text, text + "<|endoftext|>" + text):
+        assert ENCODER.encode(t, allowed_special="all") == PLAIN.encode(t, add_special_tokens=False).ids
+
+
+def test_long_words():
+    for text in ("x" * 50_000, " " * 50_000 + "a", "word " * 20_000):
+        assert ENCODER.encode(text, allowed_special="all") == PLAIN.encode(text, add_special_tokens=False).ids
