@@ -25,7 +25,7 @@ CP1252 = {
 }
 
 # One character reference: named, decimal or hexadecimal, always closed by ';'.
-REFERENCE = r"&(?:#[0-9]{1,10};|#[xX][0-9a-fA-F]{1,8};|[A-Za-z][A-Za-z0-9]{0,31};)"
+REFERENCE = r"&(?:#[0-9]+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]{0,31};)"
 # Split a string into references and the text between them.
 PIECES = f"{REFERENCE}|[^&]+|&"
 
@@ -57,13 +57,15 @@ def code_point_char(cp: Column) -> Column:
 
 def decode_reference(ref: Column) -> Column:
     """Decode one reference string such as '&amp;', '&#233;' or '&#xE9;'; unknown names stay as written."""
-    inner = F.substring(ref, 2, 1_000_000)
+    inner = F.substr(ref, F.lit(2))
     inner = F.regexp_replace(inner, ";$", "")
     is_hex = inner.rlike("^#[xX]")
     is_dec = inner.rlike("^#[0-9]")
+    digits = F.regexp_replace(inner, "^#[xX]?0*(?=.)", "")
     num = (
-        F.when(is_hex, F.conv(F.substring(inner, 3, 1_000_000), 16, 10).cast("bigint"))
-        .when(is_dec, F.substring(inner, 2, 1_000_000).cast("bigint"))
+        F.when((is_hex | is_dec) & (F.length(digits) > 8), F.lit(0x110000).cast("bigint"))
+        .when(is_hex, F.conv(digits, 16, 10).cast("bigint"))
+        .when(is_dec, digits.cast("bigint"))
     )
     fixed = F.coalesce(F.try_element_at(_cp1252_map(), num.cast("string")).cast("bigint"), num)
     invalid = (num == 0) | ((num >= 0xD800) & (num <= 0xDFFF)) | (num > 0x10FFFF)
@@ -84,7 +86,7 @@ def decode_entities(col: Column) -> Column:
 
 def is_known_reference(ref: Column) -> Column:
     """True for numeric references and for named ones in the HTML5 list."""
-    name = F.regexp_replace(F.substring(ref, 2, 1_000_000), ";$", "")
+    name = F.regexp_replace(F.substr(ref, F.lit(2)), ";$", "")
     return ref.startswith("&#") | F.try_element_at(_named_map(), name).isNotNull()
 
 

@@ -55,11 +55,11 @@ def split_url(url: Column) -> Column:
         full_path = p[2]
         return F.struct(
             F.lower(p[0]).alias("scheme"),
-            F.substring(p[1], 3, 1_000_000).alias("netloc"),
+            F.substr(p[1], F.lit(3)).alias("netloc"),
             F.regexp_extract(full_path, PATH_PARAMS, 1).alias("path"),
-            F.substring(F.regexp_extract(full_path, PATH_PARAMS, 2), 2, 1_000_000).alias("params"),
-            F.substring(p[3], 2, 1_000_000).alias("query"),
-            F.substring(p[4], 2, 1_000_000).alias("fragment"),
+            F.substr(F.regexp_extract(full_path, PATH_PARAMS, 2), F.lit(2)).alias("params"),
+            F.substr(p[3], F.lit(2)).alias("query"),
+            F.substr(p[4], F.lit(2)).alias("fragment"),
         )
 
     return let(_parts(_clean(url)), build)
@@ -88,7 +88,7 @@ def normalize_url(url: Column) -> Column:
         params = F.regexp_extract(p[2], PATH_PARAMS, 2)
         query = p[3]
         rebuilt = F.concat(
-            F.lower(p[0]), F.lit("://"), F.substring(p[1], 3, 1_000_000), path,
+            F.lower(p[0]), F.lit("://"), F.substr(p[1], F.lit(3)), path,
             F.when(params != ";", params).otherwise(F.lit("")),
             F.when(query != "?", query).otherwise(F.lit("")),
         )

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitesift.functions.times import utc_clock, utc_date
 from sitesift.functions.entities import decode_reference, is_known_reference, references
 from sitesift.functions.text import char_count, clean_text, reading_time, word_count
 from sitesift.functions.urls import URL_PARTS_SQL, netloc, normalize_url, split_url
@@ -183,7 +184,7 @@ def clean_keyword(spark: SparkSession, d: str) -> DataFrame:
 def run_output_name(spark: SparkSession, d: str) -> DataFrame:
     """Run-stamped output file name per crawl request."""
     seeds = T.read_seeds(spark, d)
-    stamp = F.date_format(F.from_utc_timestamp(F.col("requested_at"), "UTC"), "yyyyMMdd_HHmmss")
+    stamp = F.concat(F.date_format(utc_date(F.col("requested_at")), "yyyyMMdd"), F.lit("_"), utc_clock(F.col("requested_at"), ""))
     run_id = F.substring(F.md5(stamp), 1, 8)
     return seeds.select("seed_id", run_id.alias("run_id"),
                         F.concat(F.lit("output_"), run_id, F.lit(".jsonl")).alias("file_name"))
@@ -351,8 +352,9 @@ def extract_tables(spark: SparkSession, d: str) -> DataFrame:
 
 def table_content(spark: SparkSession, d: str) -> DataFrame:
     """Each page's tables as pipe-separated text."""
-    model = P.shared_model(_pages(spark, d), _rules(spark, d))
-    return X.table_content(X.table_texts(X.table_rows(model)))
+    pages = _pages(spark, d)
+    model = P.shared_model(pages, _rules(spark, d))
+    return pages.select("capture_id").join(X.table_content(X.table_texts(X.table_rows(model))), "capture_id", "left")
 
 
 def extract_images(spark: SparkSession, d: str) -> DataFrame:
@@ -598,7 +600,7 @@ def stream_documents(spark: SparkSession, d: str) -> DataFrame:
     cfg = _doc_config(spark, d)
     base = _scratch(spark, "stream_documents")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    q = start_document_stream(spark, d, _docs(spark, d), sink, ckpt, cfg, file_glob="web_captures.parquet")
+    q = start_document_stream(spark, f"{d}/web_captures.parquet", _docs(spark, d), sink, ckpt, cfg)
     q.awaitTermination()
     return D.read_documents(spark, sink)
 
@@ -667,7 +669,7 @@ def late_captures(spark: SparkSession, d: str) -> DataFrame:
     """Captures per fetch day and how many reached the store more than a day late."""
     caps = distinct_captures(T.read_captures(spark, d).select("capture_id", "fetched_at", "arrived_at"))
     lag = F.unix_micros("arrived_at") - F.unix_micros("fetched_at")
-    return caps.groupBy(F.to_date(F.col("fetched_at")).alias("fetch_date")).agg(
+    return caps.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
         F.count("*").cast("bigint").alias("captures"),
         F.count_if(lag > 24 * 3600 * 1_000_000).cast("bigint").alias("late"),
         F.max(F.floor(lag / 1_000_000)).cast("bigint").alias("max_lag_seconds"),

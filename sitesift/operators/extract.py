@@ -366,6 +366,10 @@ def body_texts(model: DataFrame, containers: DataFrame, texts: DataFrame, tables
     return out.withColumn("too_short", F.char_length("body_text") < 10)
 
 
+#: Places lazily loaded images behind all entries of a srcset.
+LAST = 2**31 - 1
+
+
 def images(model: DataFrame, pages: DataFrame) -> DataFrame:
     """Ordered, unique, absolute image URLs of each page (whole page, nothing pruned)."""
     starts = model.filter(F.col("kind") == "start")
@@ -381,10 +385,10 @@ def images(model: DataFrame, pages: DataFrame) -> DataFrame:
         F.when(img, F.transform(srcset_words, lambda w, i: F.struct((i + 1).alias("k"), w.alias("v"), F.lit(False).alias("is_src"))))
         .otherwise(F.array().cast("array<struct<k:int,v:string,is_src:boolean>>")),
         F.when(img & attr("data-src").isNotNull(),
-               F.array(F.struct(F.lit(100000).alias("k"), attr("data-src").alias("v"), F.lit(False).alias("is_src"))))
+               F.array(F.struct(F.lit(LAST - 1).alias("k"), attr("data-src").alias("v"), F.lit(False).alias("is_src"))))
         .otherwise(F.array().cast("array<struct<k:int,v:string,is_src:boolean>>")),
         F.when(img & attr("data-lazy-src").isNotNull(),
-               F.array(F.struct(F.lit(100001).alias("k"), attr("data-lazy-src").alias("v"), F.lit(False).alias("is_src"))))
+               F.array(F.struct(F.lit(LAST).alias("k"), attr("data-lazy-src").alias("v"), F.lit(False).alias("is_src"))))
         .otherwise(F.array().cast("array<struct<k:int,v:string,is_src:boolean>>")),
     )
     style = attr("style")

@@ -9,8 +9,8 @@ A page is not parsed by a per-row parser. Instead:
    opens minus closes gives each tag its nesting level; within (page, tag, level) opens and closes
    alternate, so the end of an element is the next row of its level. Unclosed elements are repaired
    the way HTML parsers do: list items, paragraphs and table parts end where the next sibling or the
-   enclosing block starts or ends; structural blocks (html, body, div, ...) run to the end of the
-   page; everything else is empty.
+   enclosing block starts or ends; structural blocks (html, body, div, ...) and headings run to the
+   end of the closed element around them, or of the page; everything else is empty.
 3. ``annotate`` adds, in one ordered pass per page, the boilerplate mask (a running maximum of the
    ends of boilerplate elements: a token is inside one exactly when that maximum exceeds its
    position) and prefix sums of text length and of article/item elements, so "text inside element"
@@ -30,18 +30,18 @@ from sitesift.functions.entities import decode_entities
 from sitesift.functions.text import WS, ws_strip
 from sitesift.sources.rules import Rules
 
-# Token grammar. Alternatives in order: comment; script and style blocks (bodies are raw text);
-# a tag whose quoted attribute values may hold '>' (bounded repetition, no nested unbounded groups,
-# so java.util.regex never recurses per character); a tag without quotes handling; declarations and
-# processing instructions; text, which may contain a '<' that cannot start a tag; a lone '<'.
+# Token grammar. Alternatives in order: comment; script and style blocks (bodies are raw text, to the
+# end of the page if unclosed); a tag whose quoted attribute values may hold '>'; a tag with unbalanced
+# quotes; declarations and processing instructions; text, which may contain a '<' that cannot start a
+# tag; a lone '<'. Repeated groups are possessive: java.util.regex then neither recurses nor backtracks.
 TOKEN = (
     r"(?is)<!--.*?-->"
-    r"|<script\b.*?</script\s*>"
-    r"|<style\b.*?</style\s*>"
-    r"""|</?[a-z][^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*){0,100}>"""
+    r"|<script\b.*?(?:</script\s*>|\z)"
+    r"|<style\b.*?(?:</style\s*>|\z)"
+    r"""|</?[a-z](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
     r"|</?[a-z][^>]*>"
     r"|<[!?][^>]*>"
-    r"|(?:[^<]|<(?![a-z/!?]))[^<]*(?:<(?![a-z/!?])[^<]*)*"
+    r"|(?:[^<]++|<(?![a-z/!?]))++"
     r"|<"
 )
 
@@ -61,6 +61,8 @@ BLOCK_TAGS = [
     "center", "details", "menu",
 ]
 
+HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
+
 # Block-level tags: opening or closing one of them ends an open paragraph.
 PARAGRAPH_ENDERS = BLOCK_TAGS + [
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr", "li", "dd", "dt", "table", "tr", "td",
@@ -92,6 +94,11 @@ def after() -> Window:
     return Window.partitionBy("capture_id").orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def later_at_depth() -> Window:
+    """Later tokens of the page inside as many closed elements as the current one."""
+    return Window.partitionBy("capture_id", "depth").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
+
+
 def whole() -> Window:
     """All rows of the page."""
     return Window.partitionBy("capture_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -112,7 +119,7 @@ def html_tokens(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     kind = (
         F.when(raw.startswith("<!--"), F.lit("comment"))
         .when(raw.rlike(r"^<[!?]"), F.lit("decl"))
-        .when(raw.rlike(r"(?is)^<(script|style)\b.*</(script|style)\s*>$"), F.lit("raw"))
+        .when(raw.rlike(r"(?i)^<(script|style)\b"), F.lit("raw"))
         .when(raw.rlike(r"^</[A-Za-z]"), F.lit("end"))
         .when(raw.rlike(r"^<[A-Za-z]"), F.lit("start"))
         .otherwise(F.lit("text"))
@@ -123,7 +130,7 @@ def html_tokens(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     names = F.transform(F.regexp_extract_all(body, F.lit(ATTRIBUTE), 1), lambda n: F.lower(n))
     values = F.transform(
         F.regexp_extract_all(body, F.lit(ATTRIBUTE), 2),
-        lambda v: decode_entities(F.regexp_replace(v, r"""^"(.*)"$|^'(.*)'$""", "$1$2")),
+        lambda v: decode_entities(F.regexp_replace(v, r"""(?s)^"(.*)"$|^'(.*)'$""", "$1$2")),
     )
     attrs = F.arrays_zip(names.alias("name"), values.alias("value"))
     return t.withColumn(
@@ -167,6 +174,11 @@ def html_elements(tokens: DataFrame) -> DataFrame:
         "_close",
         F.when(opens & (F.lead("kind").over(by_level) == "end"), F.lead("pos").over(by_level)),
     )
+    # An unclosed element ends with the closed element around it: the next closing tag of its depth.
+    t = t.withColumn("closes", (kind == "end") & (F.lag("kind").over(by_level) == "start"))
+    depth = F.sum(F.when(F.col("_close").isNotNull(), 1).when(F.col("closes"), -1).otherwise(0)).over(running())
+    t = t.withColumn("depth", depth + F.when(F.col("closes"), 1).otherwise(0))
+    t = t.withColumn("_around", F.first(F.when(F.col("closes"), F.col("pos")), ignorenulls=True).over(later_at_depth()))
     # Positions of the next end of each implied-end family, and the page end.
     enders = {}
     for name, (open_enders, close_enders) in IMPLIED_END.items():
@@ -183,7 +195,7 @@ def html_elements(tokens: DataFrame) -> DataFrame:
         F.when(kind.isin("raw") | ((kind == "start") & is_void), F.col("pos"))
         .when(F.col("_close").isNotNull(), F.col("_close"))
         .when(tag.isin(list(IMPLIED_END)), implied)
-        .when(tag.isin(BLOCK_TAGS), F.col("page_end"))
+        .when(tag.isin(BLOCK_TAGS + HEADINGS), F.coalesce("_around", "page_end"))
         .otherwise(F.col("pos"))
     )
     t = t.withColumns({
@@ -194,7 +206,7 @@ def html_elements(tokens: DataFrame) -> DataFrame:
         "class_attr": attr("class"),
     })
     t = t.withColumn("classes", class_tokens(F.col("class_attr")))
-    drop = ["_bal", "_close"] + [f"_next_{n}" for n in IMPLIED_END]
+    drop = ["_bal", "_close", "_around"] + [f"_next_{n}" for n in IMPLIED_END]
     return t.withColumnRenamed("_level", "level").drop(*drop)
 
 
@@ -253,6 +265,8 @@ def with_end_stats(annotated: DataFrame) -> DataFrame:
             name,
             F.when(F.col("matched"), F.lead(cum).over(by_level))
             .when(F.col("end") == F.col("page_end"), F.max(cum).over(whole()))
+            .when(F.col("tag").isin(BLOCK_TAGS + HEADINGS) & (F.col("end") > F.col("pos")),
+                  F.first(F.when(F.col("closes"), F.col(cum)), ignorenulls=True).over(later_at_depth()))
             .otherwise(F.col(cum)),
         )
     return out

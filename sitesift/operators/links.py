@@ -134,8 +134,3 @@ def external_link_hosts(links: DataFrame) -> DataFrame:
     return ext.groupBy("src_host", "dst_host").agg(
         F.count("*").cast("bigint").alias("links"), F.countDistinct("src_url").cast("bigint").alias("pages")
     )
-
-
-def normalized_capture_urls(captures: DataFrame) -> DataFrame:
-    """All captures with their normalised url: capture_id, seed_id, url, norm_url, ok."""
-    return captures.withColumn("norm_url", normalize_url(F.col("url")))

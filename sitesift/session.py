@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -55,15 +54,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate to the reliable checkpoint folder and continue from it.
 
-    The rows are cached while the checkpoint is written, so they are computed once; afterwards the
-    plan starts from the written files (short lineage, fast analysis), and a lost executor
-    recomputes from them instead of from the raw input.
+    The rows are computed once. The plan then starts from the written files, so a lost executor
+    reads them again instead of working from the raw input.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def spread_pages(pages: DataFrame, key: str = "capture_id") -> DataFrame:
@@ -76,7 +71,3 @@ def spread_pages(pages: DataFrame, key: str = "capture_id") -> DataFrame:
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pages.repartition(n, key)
 
-
-def utc_session(spark: SparkSession) -> None:
-    """All timestamps are interpreted and formatted in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

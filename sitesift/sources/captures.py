@@ -18,11 +18,6 @@ def distinct_captures(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["capture_id"])
 
 
-def with_capture_flags(captures: DataFrame) -> DataFrame:
-    """Add ``ok`` (2xx with non-empty html) and ``norm_url`` (the crawler's URL form)."""
-    return captures.withColumn("ok", F.coalesce(is_success(F.col("status"), F.col("html")), F.lit(False))) \
-        .withColumn("norm_url", normalize_url(F.col("url")))
-
 
 def successful_pages(raw: DataFrame) -> DataFrame:
     """Distinct successful captures with their normalised URL: the input of page extraction."""

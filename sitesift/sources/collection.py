@@ -64,8 +64,10 @@ DOC_FIELDS = [
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT or null) and ``status``: 'blank', 'valid', 'not_json' or 'not_object'."""
-    v = F.try_parse_json(F.col("line"))
-    return lines.withColumn("doc", v).withColumn(
+    # Inside an array nothing but one value may stand, so text behind the object is an error as well.
+    items = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    single = F.try_variant_get(items, "$[1]", "variant").isNull()
+    return lines.withColumn("doc", F.when(single, F.try_variant_get(items, "$[0]", "variant"))).withColumn(
         "status",
         F.when(is_blank(F.col("line")), F.lit("blank"))
         .when(F.col("doc").isNull(), F.lit("not_json"))

@@ -1,8 +1,6 @@
 """Extraction rules and stop-word lists: small configuration tables read once on the driver.
 
-Both tables are fixed configuration (they do not grow with the captured data). They are read
-with a hard size bound so a mistaken, data-sized input fails loudly instead of being shipped to
-every task.
+Both tables are fixed configuration: they do not grow with the captured data.
 """
 
 from __future__ import annotations
@@ -11,16 +9,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-MAX_CONFIG_ROWS = 100_000
-
-
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it must be small configuration")
-    return rows
-
-
 @dataclass(frozen=True)
 class Rules:
     """Typed view of the rule table, each list in priority order."""
@@ -41,7 +29,7 @@ class Rules:
 
 
 def load_rules(rules_df: DataFrame) -> Rules:
-    rows = _bounded_rows(rules_df, "extract_rules")
+    rows = rules_df.collect()
     by_set: dict[str, list] = {}
     for r in rows:
         by_set.setdefault(r["rule_set"], []).append(r)
@@ -73,7 +61,7 @@ class StopWords:
 
 
 def load_stop_words(stop_df: DataFrame) -> StopWords:
-    rows = _bounded_rows(stop_df, "stop_words")
+    rows = stop_df.collect()
     phrase = sorted({r["word"] for r in rows if r["list_name"] == "phrase" and r["word"] is not None})
     fallback = sorted({r["word"] for r in rows if r["list_name"] == "fallback" and r["word"] is not None})
     return StopWords(tuple(phrase), tuple(fallback))

@@ -69,3 +69,11 @@ def test_compacted_collection_keeps_first_line_per_url(spark, tmp_path):
     write_compacted(docs, out)
     back = read_documents(spark, out).collect()
     assert sorted(r.url for r in back) == ["http://h/a", "http://h/b"]
+
+
+def test_text_behind_the_object_is_an_error(spark):
+    # Broken lines made up for the test.
+    lines = ['{"url":"a"}', '{"url":"b"} rest', '{"url":"c"} {"url":"d"}', '{"url":"e"},{"url":"f"}', '["g"]', " "]
+    df = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
+    assert [r.url for r in read_collection(df).collect()] == ["a"]
+    assert sorted(r.line_id for r in bad_lines(df).collect()) == [1, 2, 3, 4]

@@ -10,7 +10,7 @@ from sitesift.functions.text import char_count, clean_text, full_text, reading_t
 def test_clean_text(spark):
     # Made-up strings with zero-width characters, NBSP, ideographic space, pipes and bullets.
     cases = {
-        "This   has    multiple    spaces": "This has multiple spaces",
+        "wide   gaps    between  words": "wide gaps between words",
         "a | | b |": "a  b ",
         "x​y﻿": "xy",
         "  lead　and\ttrail \n": "lead and trail",
@@ -24,13 +24,13 @@ def test_clean_text(spark):
 
 def test_counts_and_reading_time(spark):
     df = spark.createDataFrame(
-        [("Test Title", "This is a test sentence with multiple words."), ("Title", "Test content"), ("T", None),
-         ("Title", "word " * 200), (None, None)], "title string, body string")
+        [("Harbour news", "The ferry leaves at noon on every second day"), ("Boats", "Row or sail"), ("T", None),
+         ("Boats", "oar " * 200), (None, None)], "title string, body string")
     ft = full_text(F.col("title"), F.col("body"))
     got = df.select(word_count(ft).alias("w"), char_count(ft).alias("c"),
                     reading_time(word_count(ft)).alias("r")).collect()
-    assert got[0].w == 10
-    assert got[1].c == 18
+    assert got[0].w == 11
+    assert got[1].c == 17
     assert got[2].c == 2
     assert 0.9 <= got[3].r <= 1.1
     assert (got[4].w, got[4].c) == (0, 0)
@@ -53,3 +53,5 @@ def test_character_references(spark):
     assert [r.k for r in got] == [True, True, True, True, True, False]
     text = spark.createDataFrame([("a &amp; b &copy; &nosuch; &#x41;",)], "t string")
     assert text.select(decode_entities(F.col("t"))).first()[0] == "a & b © &nosuch; A"
+    zeros = spark.createDataFrame([("&#00000000000065; &#x00000000041; &#99999999999999999999;",)], "t string")
+    assert zeros.select(decode_entities(F.col("t"))).first()[0] == "A A \ufffd"
