@@ -600,7 +600,8 @@ def stream_documents(spark: SparkSession, d: str) -> DataFrame:
     cfg = _doc_config(spark, d)
     base = _scratch(spark, "stream_documents")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    q = start_document_stream(spark, f"{d}/web_captures.parquet", _docs(spark, d), sink, ckpt, cfg)
+    # A pattern: file streams take a folder of part files or a pattern, but not the path of one file.
+    q = start_document_stream(spark, f"{d}/[w]eb_captures.parquet", _docs(spark, d), sink, ckpt, cfg)
     q.awaitTermination()
     return D.read_documents(spark, sink)
 
