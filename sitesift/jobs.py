@@ -256,12 +256,12 @@ def url_pattern_filter(spark: SparkSession, d: str) -> DataFrame:
 
 def url_variants(spark: SparkSession, d: str) -> DataFrame:
     """Raw url variants, captures and successful fetches per normalised url."""
-    caps = distinct_captures(T.read_captures(spark, d))
-    ok = T.is_success(F.col("status"), F.col("html"))
+    ok = F.coalesce(T.is_success(F.col("status"), F.col("html")), F.lit(False)).alias("ok")
+    caps = distinct_captures(T.read_captures(spark, d).select("capture_id", "url", "fetched_at", ok))
     return caps.groupBy(normalize_url(F.col("url")).alias("url")).agg(
         F.countDistinct("url").cast("bigint").alias("variants"),
         F.count("*").cast("bigint").alias("captures"),
-        F.count_if(F.coalesce(ok, F.lit(False))).cast("bigint").alias("successful"),
+        F.count_if("ok").cast("bigint").alias("successful"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
@@ -652,10 +652,10 @@ FROM crawl_seeds"""
 
 def capture_status_summary(spark: SparkSession, d: str) -> DataFrame:
     """Fetch outcomes per crawl request."""
-    caps = distinct_captures(T.read_captures(spark, d))
-    st, html = F.col("status"), F.col("html")
+    filled = F.coalesce(F.length("html") > 0, F.lit(False)).alias("has_html")
+    caps = distinct_captures(T.read_captures(spark, d).select("capture_id", "seed_id", "url", "status", filled))
+    st, has_html = F.col("status"), F.col("has_html")
     is2xx = (st >= 200) & (st < 300)
-    has_html = html.isNotNull() & (F.length(html) > 0)
     return caps.groupBy("seed_id").agg(
         F.count("*").cast("bigint").alias("captures"),
         F.count_if(F.coalesce(is2xx & has_html, F.lit(False))).cast("bigint").alias("ok"),

@@ -36,7 +36,7 @@ def crawl_sites(seeds: DataFrame, edges: DataFrame, ok_urls: DataFrame, rules: R
     """
     spark: SparkSession = seeds.sparkSession
     caps = seeds.select("seed_id", "max_pages", "max_depth")
-    ok = ok_urls.select("url", F.lit(True).alias("fetched_ok"))
+    ok = _cut(ok_urls.select("url", F.lit(True).alias("fetched_ok")))  # every round reads it, not the captures
     start = seeds.select(
         "seed_id", normalize_url(F.col("start_url")).alias("url"), "max_pages", "max_depth"
     ).filter(first_skip_rule(F.col("url"), rules.skip_patterns).isNull()

@@ -24,6 +24,8 @@ from sitesift.sources.rules import Rules
 from sitesift.session import spread_pages
 
 DOCUMENT_TAG = "[document]"
+#: Elements that can stand before the body.
+HEAD_TAGS = ["html", "head", "title", "meta", "link", "base", "noscript"]
 STRATEGIES = ["listing", "semantic", "role", "class", "largest", "body"]
 
 
@@ -68,6 +70,24 @@ def _candidate(df: DataFrame, strategy: int, priority: Column | int) -> DataFram
     )
 
 
+def _documents(model: DataFrame) -> DataFrame:
+    """The whole of each page; where no body tag opens one, the body that starts behind the title."""
+    start, tag = F.col("kind") == "start", F.col("tag")
+    pages = model.groupBy("capture_id").agg(
+        F.max("page_end").alias("end"),
+        F.max("cum_len").alias("length"),
+        F.coalesce(F.bool_or(start & (tag == "body")), F.lit(False)).alias("has_body"),
+        F.min(F.when(start & (tag == "title"), F.struct("pos", "end", "end_len"))).alias("title"),
+        F.min(F.when(start & ~tag.isin(HEAD_TAGS), F.col("pos"))).alias("content"),
+    )
+    titled = ~F.col("has_body") & F.coalesce(F.col("title.pos") < F.coalesce("content", "end"), F.lit(False))
+    return pages.select(
+        "capture_id", F.when(titled, F.col("title.end")).otherwise(F.lit(-1)).cast("bigint").alias("pos"), "end",
+        F.when(F.col("has_body"), F.lit(DOCUMENT_TAG)).otherwise(F.lit("body")).alias("tag"),
+        (F.col("length") - F.when(titled, F.col("title.end_len")).otherwise(F.lit(0))).alias("text_len"),
+    )
+
+
 def main_containers(model: DataFrame, rules: Rules) -> DataFrame:
     """The main-content container of every page: capture_id, strategy, tag, pos, end, text_length.
 
@@ -146,6 +166,10 @@ def main_containers(model: DataFrame, rules: Rules) -> DataFrame:
         "capture_id", F.col("pos").alias("b_pos"), F.col("end").alias("b_end"),
         "tag", "text_len", "pos", "end",
     )
+    docs = _documents(model)
+    extents = bodies.select("capture_id", "b_pos", "b_end").unionByName(
+        docs.filter(F.col("tag") == "body").select("capture_id", F.col("pos").alias("b_pos"), F.col("end").alias("b_end"))
+    )
     label = F.lower(F.concat_ws(" ", F.col("classes")))
     ident = F.lower(F.coalesce(F.col("id"), F.lit("")))
     excluded = F.lit(False)
@@ -153,7 +177,7 @@ def main_containers(model: DataFrame, rules: Rules) -> DataFrame:
         excluded = excluded | (F.instr(label, word) > 0) | (F.instr(ident, word) > 0)
     excluded = excluded | F.coalesce(F.col("role").isin(list(rules.prune_roles)), F.lit(False))
     blocks = el.filter(F.col("tag").isin("div", "section") & ~excluded).join(
-        bodies.select("capture_id", "b_pos", "b_end"), "capture_id"
+        extents, "capture_id"
     ).filter((F.col("pos") > F.col("b_pos")) & (F.col("pos") < F.col("b_end")))
     largest = blocks.groupBy("capture_id").agg(
         F.max(F.struct("text_len", (-F.col("pos")).alias("neg"), "pos", "end", "tag")).alias("b")
@@ -162,12 +186,6 @@ def main_containers(model: DataFrame, rules: Rules) -> DataFrame:
 
     # 5 body, else the whole document.
     cands.append(_candidate(bodies, 5, 0))
-    docs = model.groupBy("capture_id").agg(
-        F.lit(-1).cast("bigint").alias("pos"),
-        F.max("page_end").alias("end"),
-        F.lit(DOCUMENT_TAG).alias("tag"),
-        F.max("cum_len").alias("text_len"),
-    )
     cands.append(_candidate(docs, 5, 1))
     cands.append(_candidate(no_common.join(docs, "capture_id"), 1, 4))
 
@@ -250,69 +268,74 @@ def titles(model: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _within_outermost(tokens: DataFrame, tags: list[str], name: str) -> DataFrame:
+    """Add ``name``: the position of the outermost open element of ``tags`` at each token, null outside."""
+    before = Window.partitionBy("capture_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    opens = (F.col("kind") == "start") & F.col("tag").isin(tags)
+    reach = F.coalesce(F.max(F.when(opens, F.col("end"))).over(before), F.lit(-1))
+    marked = tokens.withColumn("_top", F.when(opens & (reach <= F.col("pos")), F.struct("pos", "end")))
+    top = F.last("_top", ignorenulls=True).over(running())
+    return marked.withColumn(name, F.when(top["end"] > F.col("pos"), top["pos"])).drop("_top")
+
+
+def _inside(pos: str, element: str) -> Column:
+    return (F.col(pos) > F.col(f"{element}_pos")) & (F.col(pos) < F.col(f"{element}_end"))
+
+
 def table_rows(model: DataFrame) -> DataFrame:
     """Rows of every table: capture_id, table_idx, table_pos, row_idx, cells, row_text.
 
     Rows are those of the table's first thead, then those of its first tbody (all its rows when it
     has none); a body row whose markup equals a head row is dropped; cells are th/td texts, each
     the stripped text nodes joined by a space, empty cells dropped; rows without cells dropped.
+    A table, row or cell holds what stands in tables nested in it, too. Parts are matched within
+    their outermost table, row or cell, so only nested ones are compared with one another.
     """
     kind, tag = F.col("kind"), F.col("tag")
     start = kind == "start"
-    t = model.withColumn(
-        "cur_table", F.last(F.when(start & (tag == "table"), F.struct("pos", "end")), True).over(running())
-    ).withColumn(
-        "cur_tr", F.last(F.when(start & (tag == "tr"), F.struct("pos", "end")), True).over(running())
-    ).withColumn(
-        "cur_cell", F.last(F.when(start & tag.isin("td", "th"), F.struct("pos", "end")), True).over(running())
-    ).withColumn(
-        "cur_sec", F.last(F.when(start & tag.isin("thead", "tbody", "tfoot"),
-                                 F.struct("pos", "end", "tag")), True).over(running())
-    )
-    in_table = F.col("cur_table").isNotNull() & (F.col("cur_table.end") > F.col("pos"))
-    t = t.filter(in_table | (start & (tag == "table")))
-    tables = t.filter(start & (tag == "table")).select("capture_id", F.col("pos").alias("table_pos"))
-    tables = tables.withColumn(
-        "table_idx",
-        F.row_number().over(Window.partitionBy("capture_id").orderBy("table_pos")) - 1,
+    tables = model.filter(start & (tag == "table")).select(
+        "capture_id", F.col("pos").alias("table_pos"),
+        (F.row_number().over(Window.partitionBy("capture_id").orderBy("pos")) - 1).alias("table_idx"),
     )
-    sections = t.filter(start & tag.isin("thead", "tbody")).groupBy(
-        "capture_id", F.col("cur_table.pos").alias("table_pos")
-    ).agg(
-        F.min(F.when(tag == "thead", F.col("pos"))).alias("thead_pos"),
-        F.min(F.when(tag == "tbody", F.col("pos"))).alias("tbody_pos"),
+    t = model.select("capture_id", "pos", "end", "kind", "tag", "raw", "piece")
+    t = _within_outermost(t, ["table"], "in_table").filter(F.col("in_table").isNotNull())
+    t = _within_outermost(_within_outermost(t, ["tr"], "in_row"), ["td", "th"], "in_cell")
+
+    def elements(tags: list[str], name: str, *others: str) -> DataFrame:
+        return t.filter(start & tag.isin(tags)).select(
+            "capture_id", *others, F.col("pos").alias(f"{name}_pos"), F.col("end").alias(f"{name}_end"))
+
+    trs = elements(["tr"], "tr", "in_table", "in_row")
+    cell_starts = elements(["td", "th"], "cell", "in_row", "in_cell")
+    placed = t.filter(start & (tag == "table")).select("capture_id", "in_table", F.col("pos").alias("table_pos"), F.col("end").alias("table_end"))
+    sections = elements(["thead", "tbody"], "sec", "in_table", "tag").join(placed, ["capture_id", "in_table"]).filter(
+        _inside("sec_pos", "table")
+    ).groupBy("capture_id", "table_pos").agg(
+        F.min(F.when(tag == "thead", F.struct("sec_pos", "sec_end"))).alias("thead"),
+        F.min(F.when(tag == "tbody", F.struct("sec_pos", "sec_end"))).alias("tbody"),
     )
-    in_tr = F.col("cur_tr").isNotNull() & (F.col("cur_tr.end") > F.col("pos")) & (
-        F.col("cur_tr.pos") > F.col("cur_table.pos"))
-    in_cell = F.col("cur_cell").isNotNull() & (F.col("cur_cell.end") > F.col("pos")) & (
-        F.col("cur_cell.pos") > F.coalesce(F.col("cur_tr.pos"), F.lit(-1)))
-    # Cell texts.
-    cell_text = t.filter((kind == "text") & in_cell & (F.col("piece") != "")).groupBy(
-        "capture_id", F.col("cur_cell.pos").alias("cell_pos")
-    ).agg(ordered_join(F.col("pos"), F.col("piece"), " ").alias("cell_text"))
-    cells = t.filter(start & tag.isin("td", "th") & in_tr).select(
-        "capture_id", F.col("pos").alias("cell_pos"), F.col("cur_tr.pos").alias("tr_pos")
-    ).join(cell_text, ["capture_id", "cell_pos"], "left")
-    # Row markup and membership.
-    markup = t.filter(in_tr | (start & (tag == "tr"))).select(
-        "capture_id", F.when(start & (tag == "tr"), F.col("pos")).otherwise(F.col("cur_tr.pos")).alias("tr_pos"),
-        "pos", "raw",
+    cell_text = t.filter((kind == "text") & (F.col("piece") != "")).select("capture_id", "in_cell", "pos", "piece").join(
+        cell_starts.drop("in_row"), ["capture_id", "in_cell"]
+    ).filter(_inside("pos", "cell")).groupBy("capture_id", "cell_pos").agg(
+        ordered_join(F.col("pos"), F.col("piece"), " ").alias("cell_text"))
+    cells = cell_starts.join(trs.drop("in_table"), ["capture_id", "in_row"]).filter(_inside("cell_pos", "tr")).select(
+        "capture_id", "tr_pos", "cell_pos"
+    ).join(cell_text, ["capture_id", "cell_pos"])
+    markup = t.select("capture_id", "in_row", "pos", "raw").join(trs.drop("in_table"), ["capture_id", "in_row"]).filter(
+        (F.col("pos") >= F.col("tr_pos")) & (F.col("pos") < F.col("tr_end"))
     ).groupBy("capture_id", "tr_pos").agg(ordered_join(F.col("pos"), F.col("raw"), "").alias("markup"))
-    rows = t.filter(start & (tag == "tr")).select(
-        "capture_id", F.col("pos").alias("tr_pos"), F.col("cur_table.pos").alias("table_pos"),
-        F.when(F.col("cur_sec").isNotNull() & (F.col("cur_sec.end") > F.col("pos"))
-               & (F.col("cur_sec.pos") > F.col("cur_table.pos")), F.col("cur_sec.pos")).alias("sec_pos"),
-    ).join(sections, ["capture_id", "table_pos"], "left").join(markup, ["capture_id", "tr_pos"], "left")
-    is_head = F.col("thead_pos").isNotNull() & (F.col("sec_pos") == F.col("thead_pos"))
-    is_body = F.when(F.col("tbody_pos").isNotNull(), F.col("sec_pos") == F.col("tbody_pos")).otherwise(F.lit(True))
-    rows = rows.withColumn("is_head", F.coalesce(is_head, F.lit(False))).withColumn(
-        "is_body", F.coalesce(is_body, F.lit(False)))
-    heads = rows.filter("is_head").select("capture_id", "table_pos", F.col("markup").alias("head_markup"))
-    body = rows.filter("is_body").join(
-        heads, ["capture_id", "table_pos"], "left"
-    ).groupBy("capture_id", "table_pos", "tr_pos").agg(
-        F.max(F.coalesce(F.col("head_markup") == F.col("markup"), F.lit(False))).alias("dup")
-    ).filter(~F.col("dup")).select("capture_id", "table_pos", "tr_pos", F.lit(1).alias("part"))
+    rows = trs.drop("in_row").join(placed, ["capture_id", "in_table"]).filter(_inside("tr_pos", "table")).select(
+        "capture_id", "table_pos", "tr_pos"
+    ).join(sections, ["capture_id", "table_pos"], "left").join(markup, ["capture_id", "tr_pos"])
+
+    def in_section(name: str) -> Column:
+        return (F.col("tr_pos") > F.col(f"{name}.sec_pos")) & (F.col("tr_pos") < F.col(f"{name}.sec_end"))
+
+    rows = rows.withColumn("is_head", F.coalesce(in_section("thead"), F.lit(False))).withColumn(
+        "is_body", F.when(F.col("tbody").isNull(), F.lit(True)).otherwise(in_section("tbody")))
+    heads = rows.filter("is_head").select("capture_id", "table_pos", "markup")
+    body = rows.filter("is_body").join(heads, ["capture_id", "table_pos", "markup"], "left_anti").select(
+        "capture_id", "table_pos", "tr_pos", F.lit(1).alias("part"))
     picked = rows.filter("is_head").select("capture_id", "table_pos", "tr_pos", F.lit(0).alias("part")).unionByName(body)
     cell_val = F.when(F.col("part") == 1, F.regexp_replace(F.col("cell_text"), f"{WS}+", " ")).otherwise(
         F.col("cell_text"))

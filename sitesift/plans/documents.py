@@ -90,15 +90,15 @@ def build_documents(raw: DataFrame, known_urls: DataFrame, cfg: DocumentConfig,
 
 def require_body(raw: DataFrame, extracted: DataFrame) -> DataFrame:
     """Captures that yield no document body, with the first reason that holds."""
-    caps = distinct_captures(raw)
-    j = caps.select("capture_id", "url", "status", "html").join(
+    filled = F.coalesce(F.length("html") > 0, F.lit(False)).alias("has_html")
+    j = distinct_captures(raw.select("capture_id", "url", "status", filled)).join(
         extracted.select("capture_id", "body_text"), "capture_id", "left"
     )
     st = F.col("status")
     reason = (
         F.when(st.isNull(), F.lit("no_response"))
         .when((st < 200) | (st >= 300), F.lit("http_error"))
-        .when(F.col("html").isNull() | (F.length(F.col("html")) == 0), F.lit("empty_html"))
+        .when(~F.col("has_html"), F.lit("empty_html"))
         .when(F.col("body_text").isNull() | (F.length(F.col("body_text")) == 0), F.lit("empty_body"))
     )
     return j.select("capture_id", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())
