@@ -112,11 +112,11 @@ def _in_reach(x: str, y: str, percent: int) -> Column:
     return sizes & (F.col(f"{x}.rank") <= F.col(f"{x}.shared") - o + 1) & (F.col(f"{y}.rank") <= F.col(f"{y}.shared") - o + 1)
 
 
-def _verified(pairs: DataFrame, described: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, by_class: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
     pairs = keep(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    versions = described.join(needed, "class").groupBy("class").agg(F.min("version").alias("version")).select("version")
+    versions = by_class.join(needed, "class").select("version")
     whole = (
         texts.join(versions, "version", "left_semi").dropDuplicates(["version"]).select("text")
         .mapInArrow(lambda batches: _sets(batches, width, percent, whole=True), _SET)
@@ -151,6 +151,11 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
     schema = T.StructType([texts.schema["doc_id"]]).add("version", "long").add("n_shingles", "long").add("class", "long")
     sets = keep(texts.mapInArrow(lambda batches: _described(batches, width), schema))
+    # One row for each class, so that later joins never meet the copies of a set that many documents have.
+    by_class = keep(
+        sets.where("n_shingles > 0").groupBy("class")
+        .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"), F.min("version").alias("version"), F.max("n_shingles").alias("n"))
+    )
 
     # Shingles of more than one class. Copies of one set give a shingle equal smallest and largest class.
     rows = texts.select("text").mapInArrow(lambda batches: _sets(batches, width, percent, whole=False), _SET)
@@ -170,7 +175,7 @@ def near_duplicates(
         .distinct()
         .groupBy("class")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("ranked"))
-        .join(sets.where("n_shingles > 0").groupBy("class").agg(F.max("n_shingles").alias("n")), "class")
+        .join(by_class.select("class", "n"), "class")
         .withColumn("shared", F.size("ranked"))
         .where(F.col("shared") >= enough)
         .select(
@@ -192,7 +197,7 @@ def near_duplicates(
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
     )
-    first = keep(_verified(to_hub, sets, texts, width, percent))
+    first = keep(_verified(to_hub, by_class, texts, width, percent))
     parts = connected_components(first).select(F.col("node").alias("class"), F.col("component").alias("part"))
 
     # Then members of different components: of each group, all outside the hub's component meet the rest.
@@ -213,12 +218,11 @@ def near_duplicates(
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
     )
-    links = first.unionByName(_verified(across, sets, texts, width, percent))
+    links = first.unionByName(_verified(across, by_class, texts, width, percent))
     groups = connected_components(links)
 
     # Back to documents: the smallest id of each class, then of each component.
-    by_class = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
-    linked = by_class.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    linked = by_class.select("class", "least", "copies").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class")
     )
     roots = linked.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("size")).where("size > 1")
