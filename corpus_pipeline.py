@@ -1,7 +1,7 @@
 """From collected documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, table_dir) and returns the documents that it keeps, with the same columns;
-the last returns the packed spans. ``run`` writes every stage's result to the shared checkpoint folder and
+the last returns the packed tokens. ``run`` writes every stage's result to the shared checkpoint folder and
 goes on from the stored files, so a failure costs one stage at most.
 """
 
@@ -54,8 +54,8 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 1024 tokens, given as spans of documents."""
-    return queries.packed_spans(docs)
+    """Tokenise the documents and pack them into sequences of 1024 tokens, a row with its ids for each piece."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``table_dir`` and return the packed spans."""
+    """Apply all stages to the documents of ``table_dir`` and return the packed tokens."""
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, table_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

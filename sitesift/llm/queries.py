@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitesift.functions.urls import resolve_url
 from sitesift.llm import bpe, exact_dedup, exact_search, license_scan, line_spread, packing, pseudonyms, quality, shingle_join, url_policy
-from sitesift.llm.storage import read_table
+from sitesift.llm.storage import keep, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,6 +32,19 @@ def packed_spans(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The sequences themselves: the token ids of each piece, with its sequence and its offset there.
+
+    The pieces are placed without their ids, which are joined to the places at the end, so they are
+    shuffled only once.
+    """
+    pieces = keep(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")).withColumn("piece", F.monotonically_increasing_id()))
+    places = packing.pack(pieces.select("doc_id", "start", "length", "doc_tokens", "piece"))
+    return places.join(pieces.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret of the setting ``spark.sitesift.pseudonymKey``, or else a new one for this call.
 
