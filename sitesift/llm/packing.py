@@ -13,12 +13,14 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sitesift.llm.cutting_stock import fill_sequences
 from sitesift.llm.storage import keep
@@ -46,6 +48,21 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def _own_library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(encoder: tiktoken.Encoding, path: str, text: str) -> np.ndarray:
+    """The ids of ``text`` by the tokenizer file ``path``, of which ``encoder`` is the ``byte_encoder``."""
+    try:
+        ids = encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The encoder's word pattern gives up on about a million white-space characters in a row.
+        ids = _own_library(path).encode(text, add_special_tokens=False).ids
+    return np.asarray(ids, "<u4")
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = byte_encoder(path)
 
@@ -58,7 +75,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+            ids = token_ids(encoder, path, text.as_py() or "").tobytes() + end
             for start in range(0, len(ids), 4 * size):
                 piece = ids[start : start + 4 * size]
                 rows.append((doc_id, start // 4, piece, len(piece) // 4, len(ids) // 4))

@@ -67,3 +67,13 @@ def test_ids_match_the_tokenizer(text):
 def test_long_words():
     for text in ("x" * 50_000, " " * 50_000 + "a", "word " * 20_000):
         assert ENCODER.encode(text, allowed_special="all") == PLAIN.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [" " * 1_100_000 + "a", "a" + "\n" * 1_100_000 + "b<|endoftext|>", "\t" * 1_100_000])
+def test_very_long_white_space(text):
+    assert packing.token_ids(ENCODER, TOKENIZER, text).tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+
+
+def test_a_document_of_white_space_does_not_stop_the_others(spark):
+    docs = spark.createDataFrame([(1, "a word"), (2, " " * 1_100_000 + "end")], "doc_id long, text string")
+    assert {r.doc_id for r in packing.token_pieces(docs, TOKENIZER).select("doc_id").distinct().collect()} == {1, 2}
