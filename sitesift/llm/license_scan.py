@@ -35,6 +35,10 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 
+#: Lines without letters or digits part paragraphs, also in the comments of source files.
+_PARAGRAPH = r"\n[^\p{L}\p{N}]*\n"
+
+
 def words_of(text: str) -> list[str]:
     return re.sub("[^a-z0-9]+", " ", text.lower()).split()
 
@@ -91,7 +95,7 @@ def scan_licenses(
     likely = docs.where(F.lower(F.col(text_col).cast("string")).rlike(telling)).select(
         F.col(id_col).cast("long").alias("doc_id"), F.regexp_replace(text_col, "\\r\\n?", "\n").alias("text")
     )
-    paragraphs = F.filter(F.split("text", "\\n[ \\t]*\\n"), lambda p: F.trim(p).contains("\n"))
+    paragraphs = F.filter(F.split("text", _PARAGRAPH), lambda p: F.trim(p).contains("\n"))
     notices = (
         likely.select("doc_id", F.explode(F.concat(F.split("text", "\\n"), paragraphs)).alias("notice"))
         .where(F.lower("notice").rlike(telling))

@@ -1,3 +1,5 @@
+import textwrap
+
 from sitesift.llm.license_scan import TEMPLATES, pairs_of, scan_licenses, words_of
 
 
@@ -19,3 +21,17 @@ def test_found_notices_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def licenses_in(spark, texts):
+    found = [set() for _ in texts]
+    for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    return found
+
+
+def test_notices_in_comment_headers(spark):
+    grant = next(t for _, t in TEMPLATES if t.startswith("Permission is hereby granted, free"))
+    lines = ["The MIT License", "", "Copyright (c) 2024 Foo", "", *textwrap.wrap(grant, 70), "", *textwrap.wrap("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. " * 3, 70)]
+    texts = ["\n".join(f"{mark} {line}".rstrip() for line in lines) + "\nimport os" for mark in ("#", " *", "//")]
+    assert licenses_in(spark, texts) == [{"MIT"}] * 3
