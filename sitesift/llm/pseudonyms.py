@@ -118,19 +118,120 @@ def _social(text: str, key: Feistel, undo: bool) -> str:
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
-def _date(text: str, key: Feistel, undo: bool) -> str:
-    """Days from 1900 to 2099, written year-month-day or day.month.year."""
-    mark = "-" if "-" in text else "."
-    parts = text.split(mark)
-    year, month, day = parts if mark == "-" else parts[::-1]
+def _form(part: str) -> int:
+    """How a day or month is written: with one digit, with a zero before it, or with two digits that it needs."""
+    return 0 if len(part) == 1 else 1 if part[0] == "0" else 2
+
+
+@lru_cache(64)
+def _days_like(day_form: int | None, month_form: int | None, late: bool) -> tuple[list[int], dict[int, int]]:
+    """The days that can be written in these forms, if ``late`` only those after the 12th, and their places in the list."""
+    found = []
+    for number in range(_DAYS):
+        date = _FIRST_DAY + dt.timedelta(number)
+        fits = all(f is None or (n > 9) == (f == 2) for n, f in ((date.day, day_form), (date.month, month_form)))
+        if fits and (date.day > 12 or not late):
+            found.append(number)
+    return found, {number: i for i, number in enumerate(found)}
+
+
+def _day_number(year: str, month: str, day: str) -> int | None:
     try:
         number = (dt.date(int(year), int(month), int(day)) - _FIRST_DAY).days
     except ValueError:
+        return None
+    return number if 0 <= number < _DAYS else None
+
+
+def _date(text: str, key: Feistel, undo: bool) -> str:
+    """Days from 1900 to 2099: year-month-day, day.month.year, or month/day/year.
+
+    Where the year is last after slashes or hyphens and the second number can be no day of that month, the
+    day comes first. Days and months of one digit get a date that is written with as many digits.
+    """
+    mark = next(c for c in text if not c.isdigit())
+    parts = text.split(mark)
+    if len(parts[0]) == 4:
+        order = (0, 1, 2)
+    elif mark == ".":
+        order = (2, 1, 0)
+    else:
+        order = (2, 0, 1)
+    late = False
+    if (number := _day_number(*(parts[i] for i in order))) is None:
+        if order != (2, 0, 1) or (number := _day_number(parts[2], parts[1], parts[0])) is None:
+            return text
+        order, late = (2, 1, 0), True
+    _, month, day = (parts[i] for i in order)
+    short = len(day) == 1 or len(month) == 1
+    if short or late:
+        forms = (_form(day), _form(month)) if short else (None, None)
+        days, places = _days_like(*forms, late)
+        number = days[key.permute(places[number], len(days), f"date {forms} {late}", undo)]
+    else:
+        number = key.permute(number, _DAYS, "date", undo)
+    date = _FIRST_DAY + dt.timedelta(number)
+    new = (f"{date.year}", f"{date.month:0{len(month)}}", f"{date.day:0{len(day)}}")
+    return mark.join(new[order.index(i)] for i in range(3))
+
+
+def _national(text: str, key: Feistel, undo: bool) -> str:
+    """Telephone numbers without a country code: North American ones, and others that start with a zero."""
+    digits = _digits(text)
+    if digits[0] == "0":
+        if not 9 <= len(digits) <= 12:
+            return text
+        return _refill(text, f"0{key.permute(int(digits[1:]), 10 ** (len(digits) - 1), 'trunk', undo):0{len(digits) - 1}}")
+    area, office, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
+    if area < 200 or office < 200:
         return text
-    if not 0 <= number < _DAYS:
-        return text
-    found = (_FIRST_DAY + dt.timedelta(key.permute(number, _DAYS, "date", undo))).isoformat().split("-")
-    return mark.join(found if mark == "-" else found[::-1])
+    value = key.permute(((area - 200) * 800 + office - 200) * 10_000 + line, 800 * 800 * 10_000, "national", undo)
+    value, line = divmod(value, 10_000)
+    area, office = divmod(value, 800)
+    return _refill(text, f"{digits[:-10]}{area + 200}{office + 200}{line:04}")
+
+
+#: Countries by the length of their bank account numbers (IBAN), without the country and the check digits.
+_IBAN = {
+    11: "NO", 12: "BE", 14: "DK FI FO GL NL SD FK", 15: "MK SI", 16: "AT BA EE KZ LT LU XK MN", 17: "CH CR HR LI LV",
+    18: "BG BH DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM TL SO", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST",
+    22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU",
+}
+
+
+def _iban(text: str, key: Feistel, undo: bool) -> str:
+    """The country stays, letters become letters and digits digits. Right check digits get right ones, wrong ones wrong ones."""
+    plain = re.sub("[ -]", "", text)
+    country, check, body = plain[:2], plain[2:4], plain[4:]
+    sizes = [10 if c.isdigit() else 26 for c in body]
+    shape = "".join("0" if c.isdigit() else "A" for c in body)
+    value, size = 0, 1
+    for c, n in zip(body, sizes, strict=True):
+        value, size = value * n + (int(c) if n == 10 else ord(c) - 65), size * n
+
+    def written(value: int) -> str:
+        out = []
+        for n in reversed(sizes):
+            value, i = divmod(value, n)
+            out.append(str(i) if n == 10 else chr(65 + i))
+        return "".join(reversed(out))
+
+    def right(body: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in body + country + '00')) % 97:02}"
+
+    if check == right(body):
+        body = written(key.permute(value, size, f"iban {country} {shape}", undo))
+        check = right(body)
+    else:
+        value += int(check) * size
+        while True:
+            value = key.permute(value, 100 * size, f"wrong iban {country} {shape}", undo)
+            check, body = f"{value // size:02}", written(value % size)
+            if check != right(body):
+                break
+    left = iter(country + check + body)
+    return "".join(c if c in " -" else next(left) for c in text)
 
 
 def _mail(text: str, key: Feistel, undo: bool) -> str:
@@ -158,10 +259,19 @@ def _mail(text: str, key: Feistel, undo: bool) -> str:
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel, bool], str]]] = {
     "mail": (r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)", _phone),
-    "date": (r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-]|\.\d)", _date),
+    "iban": (rf"(?<!\w)(?:{'|'.join(f'(?:{names.replace(" ", "|")})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{n}}}' for n, names in _IBAN.items())})(?!\w)", _iban),
+    "date": (
+        r"(?<![\w.-])(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}|(?<!/)(?:\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4})(?!/))(?![\w-]|\.\d)",
+        _date,
+    ),
     "social": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     "account": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)", _account),
+    "national": (
+        r"(?<![\w.+/-])(?:(?:1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
+        r"|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,3})(?![\w/-]|\.\d)",
+        _national,
+    ),
 }
 
 
@@ -170,8 +280,8 @@ def _any_of(names: list[str]) -> re.Pattern:
 
 
 _ANY = _any_of(list(FORMATS))
-#: For texts without an @: all other formats start with a digit or a plus, which is found much faster.
-_NUMBERS = re.compile(f"(?=[0-9+])(?:{_any_of([name for name in FORMATS if name != 'mail']).pattern})", re.ASCII)
+#: For texts without an @: how all other formats start is found much faster.
+_NUMBERS = re.compile(f"(?=[0-9+(]|[A-Z][A-Z][0-9])(?:{_any_of([name for name in FORMATS if name != 'mail']).pattern})", re.ASCII)
 
 
 class Pseudonymizer:
@@ -208,8 +318,9 @@ def _replaced(batches: Iterator[pa.RecordBatch], key: bytes, undo: bool) -> Iter
 def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str | None = "replaced", undo: bool = False) -> DataFrame:
     """Return ``docs`` with pseudonyms in ``text_col`` and, if named, the number of replaced values.
 
-    Found are mail addresses, international telephone numbers, dates, US social security numbers, IPv4
-    addresses, and card or account numbers of 13 to 19 digits. Values that fail their format's check stay
+    Found are mail addresses, telephone numbers with a country code, North American ones and those that start
+    with a zero, dates, IBANs, US social security numbers, IPv4 addresses, and card or account numbers of 13 to
+    19 digits. Values that fail their format's check stay
     as they are. A null text stays null with a count of 0. All other columns and repeated rows are kept; a
     column named like ``count_col`` is replaced. ``undo`` restores the original text under the same key.
     """

@@ -9,6 +9,9 @@ KEY = b"a key made up for this test"
 VALUES = [
     "jane.doe7@mail.example.com", "+1 (017) 555-7713", "1999-12-31", "31.12.1999", "123-45-6789", "152.143.123.131",
     "4111 1111 1111 1111", "4785380592391139",
+    "03/15/1984", "15/03/1984", "1.2.1984", "11.2.1984", "01.2.1984", "3/5/1984", "25/3/1984", "1984/03/15", "15-03-1984",
+    "(212) 555-0187", "212-555-0187", "212.555.0187", "1-212-555-0187", "030 12345678", "(020) 7946 0958",
+    "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "DE88370400440532013000",
 ]
 
 
@@ -49,3 +52,29 @@ def test_other_columns_and_rows_stay(spark):
     assert sorted((str(r.doc_id), str(r.row), r.replaced) for r in found) == [("1", "a", 1), ("1", "a", 1), ("2", "b", 0), ("None", "None", 0)]
     assert sorted(map(str, pseudonymize(got, KEY, undo=True).select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
     assert pseudonymize(docs.limit(0), KEY).count() == 0
+
+
+def test_new_ibans_have_right_check_digits():
+    def remainder(iban):
+        plain = iban.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+    names = Pseudonymizer(KEY)
+    for iban in ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO9386011117947"]:
+        new = names.replace(iban)[0]
+        assert remainder(iban) == remainder(new) == 1 and new[:2] == iban[:2] and new != iban
+    assert remainder(names.replace("DE88370400440532013000")[0]) != 1
+
+
+def test_dates_of_every_form_come_back():
+    names, back = Pseudonymizer(KEY), Pseudonymizer(KEY, undo=True)
+    for form in ["{d}.{m}.{y}", "{m}/{d}/{y}", "{d}/{m}/{y}", "{d:02}/{m:02}/{y}", "{d:02}.{m}.{y}", "{y}-{m}-{d}", "{d}-{m:02}-{y}"]:
+        texts = [form.format(d=d, m=m, y=1984) for d in range(1, 29) for m in range(1, 13)]
+        new = [names.replace(t)[0] for t in texts]
+        assert len(set(new)) == len(texts) and [back.replace(t)[0] for t in new] == texts
+        assert sum(a == b for a, b in zip(texts, new, strict=True)) < 3
+
+
+def test_other_numbers_stay():
+    for text in ["100-200-3000", "see /2024/03/15/ for more", "13/32/1984", "31.2.1984", "version 2.10.3", "ratio 1/2/3", "0 12 345"]:
+        assert Pseudonymizer(KEY).replace(text) == (text, 0)
