@@ -24,3 +24,12 @@ def test_counts_near_the_threshold_are_exact(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     cut = remove_spread_lines(docs, min_sites=45).where("removed_lines > 0").select("text", "doc_id").collect()
     assert {r.doc_id % 100 for r in cut} == set(range(45, 60))
+
+
+def test_long_lines_need_fewer_sites(spark):
+    passage = "a passage of some length that was pasted from one site to the next on {} sites"
+    rows = [(n * 10 + s, f"{passage.format(n)}\nshort on {n}", f"site {s}") for n in (3, 4, 7) for s in range(n)]
+    rows += [(100 + i, passage.format("no other"), "one site") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cut = remove_spread_lines(docs).where("removed_lines > 0").collect()
+    assert {r.doc_id: r.text for r in cut} == {n * 10 + s: f"short on {n}" for n in (4, 7) for s in range(1, n)}
