@@ -6,6 +6,7 @@ driver and on every executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.functions.urls import resolve_url
-from sitesift.llm import bpe, exact_dedup, exact_search, license_scan, line_spread, packing, pseudonyms, quality, shingle_join, url_policy
+from sitesift.llm import bpe, exact_dedup, exact_search, license_scan, line_spread, packing, product_codes, pseudonyms, quality, shingle_join, url_policy
 from sitesift.llm.storage import keep, read_table
 
 
@@ -135,3 +136,23 @@ def exact_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and the smallest id it is linked with."""
     return shingle_join.near_duplicates(read_table(spark, table_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every sound vector's code of eight bytes with its error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, table_dir, "embeddings")
+    codebooks = product_codes.learn_codebooks(vectors)
+    if codebooks is None:
+        return vectors.limit(0).selectExpr("vec_id", "'' code", "0L error", "0L label_error", "'' codebooks_sha256")
+    digest = hashlib.sha256(",".join(map(str, codebooks.numbers())).encode()).hexdigest()
+    coded = keep(product_codes.compress(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    # Each label's total stands in several rows, and the vectors of a frequent label are dealt over them.
+    lanes = 32
+    totals = coded.groupBy("label").agg(F.sum(F.col("error").cast("decimal(38,0)")).alias("total")).select(
+        F.col("label").alias("of"), F.least("total", F.lit(2**63 - 1)).cast("long").alias("label_error"),
+        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+    )
+    lane = F.pmod(F.xxhash64("vec_id", "code"), F.lit(lanes)).cast("int")
+    return coded.withColumn("at", lane).join(totals, F.col("label").eqNullSafe(F.col("of")) & (F.col("at") == F.col("lane"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
