@@ -125,12 +125,14 @@ def resolve_url(base: Column, href: Column) -> Column:
 
     An href with a scheme is kept unchanged (mailto:, tel:, javascript: included); '//host/p' takes
     the base scheme; '/p' replaces path and query; a relative path merges with the base path up to
-    its last '/'; '?q' keeps the base path; '#f' keeps base path and query. Dot segments are removed.
+    its last '/'; '?q' keeps the base path; '#f' keeps base path and query. Dot segments are removed. An empty
+    host counts as none: '///p' equals '/p', and '//' gives the base without its fragment.
     """
     def build(s: Column) -> Column:
         b, r = s["b"], s["r"]
         b_scheme, b_auth, b_path, b_query = b[0], b[1], b[2], b[3]
-        r_auth, r_path, r_query, r_frag = r[1], r[2], r[3], r[4]
+        r_path, r_query, r_frag = r[2], r[3], r[4]
+        r_auth = F.when(r[1] != "//", r[1]).otherwise("")
         merged = (
             F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path))
             .otherwise(F.concat(F.regexp_extract(b_path, "^(.*/)?", 0), r_path))

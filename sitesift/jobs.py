@@ -23,6 +23,10 @@ from sitesift.operators import extract as X
 from sitesift.operators import keywords as K
 from sitesift.operators import language as L
 from sitesift.operators import links as LK
+from sitesift.operators import ranks as R
+from sitesift.operators import redirects as RD
+from sitesift.operators import versions as V
+from sitesift.operators import word_index as W
 from sitesift.operators.html import html_elements, html_tokens
 from sitesift.plans import documents as D
 from sitesift.plans import pages as P
@@ -32,6 +36,8 @@ from sitesift.sources import tables as T
 from sitesift.sources.captures import distinct_captures, first_fetches, successful_pages
 from sitesift.sources.collection import VALID_DOCUMENTS_SQL
 from sitesift.sources.rules import Rules, StopWords, load_rules, load_stop_words
+from sitesift.sources.validation import violations
+from sitesift.streaming.crawl_health import current_health, start_health_stream
 from sitesift.streaming.documents import start_document_stream
 
 
@@ -190,6 +196,22 @@ def run_output_name(spark: SparkSession, d: str) -> DataFrame:
                         F.concat(F.lit("output_"), run_id, F.lit(".jsonl")).alias("file_name"))
 
 
+def validate_collection(spark: SparkSession, d: str) -> DataFrame:
+    """Every field of the collection's documents that breaks the document schema, with the problem."""
+    return violations(T.read_collection_lines(spark, d))
+
+
+def _kept_documents(spark: SparkSession, d: str) -> DataFrame:
+    return D.compacted_documents(_docs(spark, d))
+
+
+def search_index(spark: SparkSession, d: str) -> DataFrame:
+    """The word index over the collection, written to a folder of its own and read back."""
+    path = _scratch(spark, "search_index")
+    W.write_index(W.word_weights(materialize(_kept_documents(spark, d).select("url", "title", "body_text"))), path)
+    return W.read_index(spark, path)
+
+
 # ----------------------------------------------------------------------------- text functions
 
 def clean_text_samples(spark: SparkSession, d: str) -> DataFrame:
@@ -518,6 +540,60 @@ def unreachable_pages(spark: SparkSession, d: str) -> DataFrame:
     return caps.join(_crawl(spark, d).select("seed_id", "url"), ["seed_id", "url"], "left_anti")
 
 
+def resolve_redirects(spark: SparkSession, d: str) -> DataFrame:
+    """Where every redirected url ends, and what was captured there."""
+    captures = T.read_captures(spark, d)
+    ends = RD.follow_redirects(RD.redirect_targets(T.read_redirects(spark, d)))
+    return RD.redirect_outcomes(ends, captures.select(normalize_url(F.col("url")).alias("url")), first_fetches(captures))
+
+
+def rank_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Every captured page's rank by the links that lead to it."""
+    pages = materialize(_ok_urls(spark, d))
+    return R.rank_pages(pages, R.page_links(_links(spark, d), pages))
+
+
+def stream_crawl_health(spark: SparkSession, d: str) -> DataFrame:
+    """Fetch outcomes for every host and hour, counted by the stream over the captures."""
+    base = _scratch(spark, "crawl_health")
+    counts = os.path.join(base, "counts")
+    # A pattern: file streams take a folder of part files or a pattern, but not the path of one file.
+    start_health_stream(spark, f"{d}/[w]eb_captures.parquet", counts, os.path.join(base, "checkpoint")).awaitTermination()
+    return current_health(spark, counts)
+
+
+# ----------------------------------------------------------------------------- versions and copies of pages
+
+def page_changes(spark: SparkSession, d: str) -> DataFrame:
+    """How every page's body changed from one successful capture to the next."""
+    pages = _pages(spark, d)
+    bodies = P.extracted_pages(pages, _rules(spark, d)).select("capture_id", F.coalesce("body_text", F.lit("")).alias("body_text"))
+    named = pages.select("capture_id", F.col("norm_url").alias("url"), "fetched_at")
+    return V.page_changes(materialize(named.join(bodies, "capture_id")))
+
+
+def _page_bodies(spark: SparkSession, d: str) -> DataFrame:
+    """The non-empty body of every url that own or partner captures hold: url, body_text.
+
+    A url's earliest successful capture is taken, an own one before a partner's, then the one with the
+    smallest number.
+    """
+    own = T.read_captures(spark, d).select(F.lit(0).alias("source"), F.col("capture_id").alias("id"), "url", "status", "fetched_at", "html")
+    partner = T.read_partner_captures(spark, d).select(F.lit(1).alias("source"), F.col("partner_id").alias("id"), "url", "status", "fetched_at", "html")
+    ok = own.unionByName(partner).filter(T.is_success(F.col("status"), F.col("html"))).withColumn("norm_url", normalize_url(F.col("url")))
+    first = ok.groupBy("norm_url").agg(F.min(F.struct("fetched_at", "source", "id")).alias("first")).select("first.source", "first.id")
+    # Numbers of the two sources overlap: twice the number, plus one for a partner's, tells them apart.
+    chosen = ok.join(first, ["source", "id"], "left_semi").withColumn("capture_id", F.col("id") * 2 + F.col("source")).dropDuplicates(["capture_id"])
+    chosen = materialize(chosen.select("capture_id", "url", "norm_url", "html"))
+    bodies = P.extracted_pages(chosen, _rules(spark, d)).filter("body_text != ''")
+    return chosen.select("capture_id", F.col("norm_url").alias("url")).join(bodies.select("capture_id", "body_text"), "capture_id").drop("capture_id")
+
+
+def duplicate_bodies(spark: SparkSession, d: str) -> DataFrame:
+    """Groups of urls, own and partners', whose pages have the same body."""
+    return V.same_bodies(materialize(_page_bodies(spark, d)))
+
+
 # ----------------------------------------------------------------------------- document jobs
 
 def build_documents(spark: SparkSession, d: str) -> DataFrame:

@@ -30,12 +30,12 @@ from sitesift.functions.entities import decode_entities
 from sitesift.functions.text import WS, ws_strip
 from sitesift.sources.rules import Rules
 
-# Token grammar. Alternatives in order: comment; script and style blocks (bodies are raw text, to the
-# end of the page if unclosed); a tag whose quoted attribute values may hold '>'; a tag with unbalanced
+# Token grammar. Alternatives in order: comment; script and style blocks (bodies are raw text; all of these
+# run to the end of the page if unclosed); a tag whose quoted attribute values may hold '>'; a tag with unbalanced
 # quotes; declarations and processing instructions; text, which may contain a '<' that cannot start a
 # tag; a lone '<'. Repeated groups are possessive: java.util.regex then neither recurses nor backtracks.
 TOKEN = (
-    r"(?is)<!--.*?-->"
+    r"(?is)<!--.*?(?:-->|\z)"
     r"|<script\b.*?(?:</script\s*>|\z)"
     r"|<style\b.*?(?:</style\s*>|\z)"
     r"""|</?[a-z](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""

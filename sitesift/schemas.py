@@ -64,6 +64,26 @@ EXTRACT_RULES = T.StructType(
     ]
 )
 
+REDIRECTS = T.StructType(
+    [
+        T.StructField("redirect_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]
+)
+
+PARTNER_CAPTURES = T.StructType(
+    [
+        T.StructField("partner_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+
 # One document of the collection, in the field order of the JSON lines we write.
 DOCUMENT_FIELDS = [
     ("url", T.StringType()),
@@ -90,4 +110,6 @@ TABLE_SCHEMAS = {
     "lang_samples": LANG_SAMPLES,
     "stop_words": STOP_WORDS,
     "extract_rules": EXTRACT_RULES,
+    "url_redirects": REDIRECTS,
+    "partner_captures": PARTNER_CAPTURES,
 }

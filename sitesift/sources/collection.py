@@ -2,8 +2,8 @@
 
 Each raw line is parsed once into a VARIANT (``try_parse_json``); a field is taken only when its
 JSON type matches the column (a word_count written as the string "12" becomes null, integral
-numbers are accepted for the double column). Lines that are blank are skipped, lines that are not
-one JSON object are quarantined with a reason.
+numbers are accepted for the double column). Of a repeated key the last value counts. Lines that are
+blank are skipped, lines that are not one JSON object are quarantined with a reason.
 """
 
 from __future__ import annotations
@@ -63,7 +63,11 @@ DOC_FIELDS = [
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``doc`` (VARIANT or null) and ``status``: 'blank', 'valid', 'not_json' or 'not_object'."""
+    """Add ``doc`` (VARIANT or null) and ``status``: 'blank', 'valid', 'not_json' or 'not_object'.
+
+    This lets the session's variants hold the last value of a repeated key; by default Spark refuses them.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside an array nothing but one value may stand, so text behind the object is an error as well.
     items = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
     single = F.try_variant_get(items, "$[1]", "variant").isNull()

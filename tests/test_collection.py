@@ -77,3 +77,10 @@ def test_text_behind_the_object_is_an_error(spark):
     df = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
     assert [r.url for r in read_collection(df).collect()] == ["a"]
     assert sorted(r.line_id for r in bad_lines(df).collect()) == [1, 2, 3, 4]
+
+
+def test_last_value_of_a_repeated_key(spark):
+    line = '{"url": "u", "word_count": 1, "url": "v"}'
+    rows = spark.createDataFrame([(1, "f", 1, line)], "line_id long, file_name string, line_no int, line string")
+    assert [(r.url, r.word_count) for r in read_collection(rows).collect()] == [("v", 1)]
+    assert bad_lines(rows).collect() == []

@@ -65,3 +65,9 @@ def test_resolve_matches_urljoin(spark):
     df = spark.createDataFrame(rows, "b string, h string")
     got = [r[0] for r in df.select(resolve_url(F.col("b"), F.col("h"))).collect()]
     assert got == [urljoin(b, h) for b, h in rows]
+
+
+def test_resolve_with_an_empty_host(spark):
+    rows = [("http://h/a/b?q=1#f", h) for h in ("//", "///p", "//?x", "//#z")]
+    got = spark.createDataFrame(rows, "b string, h string").select(resolve_url(F.col("b"), F.col("h"))).collect()
+    assert [r[0] for r in got] == ["http://h/a/b?q=1", "http://h/p", "http://h/a/b?x", "http://h/a/b?q=1#z"]
