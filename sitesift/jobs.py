@@ -30,15 +30,17 @@ from sitesift.operators import word_index as W
 from sitesift.operators.html import html_elements, html_tokens
 from sitesift.plans import documents as D
 from sitesift.plans import pages as P
+from sitesift.plans.refresh import refresh_collection as refresh
 from sitesift.session import ensure_checkpoint_dir, materialize, spread_pages
 from sitesift.sources import collection as COL
 from sitesift.sources import tables as T
 from sitesift.sources.captures import distinct_captures, first_fetches, successful_pages
 from sitesift.sources.collection import VALID_DOCUMENTS_SQL
 from sitesift.sources.rules import Rules, StopWords, load_rules, load_stop_words
+from sitesift.sources.runs import write_named_files
 from sitesift.sources.validation import violations
 from sitesift.streaming.crawl_health import current_health, start_health_stream
-from sitesift.streaming.documents import start_document_stream
+from sitesift.streaming.documents import start_document_stream, streamed_documents
 
 
 # ----------------------------------------------------------------------------- shared inputs
@@ -597,18 +599,55 @@ def duplicate_bodies(spark: SparkSession, d: str) -> DataFrame:
 # ----------------------------------------------------------------------------- document jobs
 
 def build_documents(spark: SparkSession, d: str) -> DataFrame:
-    """New documents for captured urls the collection does not hold yet."""
-    cfg = _doc_config(spark, d)
-    return D.build_documents(T.read_captures(spark, d), COL.collection_urls(_docs(spark, d)), cfg)
+    """New documents for captured urls the collection does not hold yet, as a run of the document job writes them."""
+    path = _scratch(spark, "documents")
+    D.run_document_job(T.read_captures(spark, d), COL.collection_urls(_docs(spark, d)), _doc_config(spark, d), path)
+    return D.finished_documents(spark, path)
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
-    """Outcome counts of the document job."""
+    """Outcome counts of the document job.
+
+    A url is successful when one of its captures has a body, so no keywords or languages are worked out.
+    """
+    raw = T.read_captures(spark, d)
+    known = materialize(COL.collection_urls(_docs(spark, d)))
+    fresh = D.candidate_captures(raw, known)
+    bodies = P.extracted_pages(fresh.select("capture_id", "url", "html"), _rules(spark, d)).filter("body_text != ''")
+    written = fresh.select("capture_id", "norm_url").join(bodies.select("capture_id"), "capture_id").select("norm_url").distinct()
+    return D.run_summary(raw, known, written, COL.count_written(T.read_collection_lines(spark, d)))
+
+
+def refresh_collection(spark: SparkSession, d: str) -> DataFrame:
+    """The newest version of every page, stored or captured, as the refresh writes it to a new collection."""
+    run = refresh(_docs(spark, d), T.read_captures(spark, d), _doc_config(spark, d), _scratch(spark, "refresh"))
+    return spark.read.parquet(f"{run}/changes").select("url", "action", "source_id", "body_text")
+
+
+def write_site_files(spark: SparkSession, d: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Scrape every seed's site as a fresh run into the run's own file in ``path``.
+
+    Returns the documents of all runs and, for each seed, how many urls were collected, successful and failed. A
+    run that has its file already is not written again.
+    """
+    cfg = _doc_config(spark, d)
+    visited = materialize(_crawl(spark, d, cfg.rules).select("seed_id", "url"))
     raw = T.read_captures(spark, d)
-    known = COL.collection_urls(_docs(spark, d))
-    docs = D.build_documents(raw, known, _doc_config(spark, d))
-    prior = COL.count_written(T.read_collection_lines(spark, d))
-    return D.run_summary(raw, known, docs, prior)
+    fetched = successful_pages(raw).join(visited.select(F.col("url").alias("norm_url")).distinct(), "norm_url", "left_semi")
+    chosen = materialize(D.choose_documents(fetched, P.extracted_pages(fetched.select("capture_id", "url", "html"), cfg.rules)))
+    documents = D.documents_from_pages(chosen, cfg)
+    runs = materialize(visited.join(documents, "url").join(run_output_name(spark, d).select("seed_id", "file_name"), "seed_id"))
+    write_named_files(runs.select("file_name", *D.DOC_COLUMNS), "file_name", path)
+    counts = visited.join(runs.select("seed_id", "url", F.lit(1).alias("ok")), ["seed_id", "url"], "left").groupBy("seed_id").agg(
+        F.count("*").alias("collected"), F.count("ok").alias("successful"), F.count_if(F.col("ok").isNull()).alias("failed")
+    )
+    return runs, counts
+
+
+def site_run_files(spark: SparkSession, d: str) -> DataFrame:
+    """The documents of every seed's fresh run, with the file that each is written to."""
+    runs, _ = write_site_files(spark, d, _scratch(spark, "site_runs"))
+    return runs.select("file_name", "seed_id", "url", "capture_id", "title", "body_text", "word_count", "content_type")
 
 
 def _scrape_outcomes(spark: SparkSession, d: str) -> DataFrame:
@@ -679,7 +718,7 @@ def stream_documents(spark: SparkSession, d: str) -> DataFrame:
     # A pattern: file streams take a folder of part files or a pattern, but not the path of one file.
     q = start_document_stream(spark, f"{d}/[w]eb_captures.parquet", _docs(spark, d), sink, ckpt, cfg)
     q.awaitTermination()
-    return D.read_documents(spark, sink)
+    return streamed_documents(spark, sink)
 
 
 # ----------------------------------------------------------------------------- site reports

@@ -7,6 +7,8 @@ Order of work (the costly step last):
    with a non-empty body gives the document;
 4. keywords, language and enrichment run only on those chosen pages;
 5. documents are appended as JSON lines; a rerun finds them in the resume set and writes nothing.
+
+``run_document_job`` does all of this as one run whose documents, quarantine and counts become visible together.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from sitesift.session import materialize
 from sitesift.sources.captures import distinct_captures
 from sitesift.sources.collection import collection_urls
 from sitesift.sources.rules import Rules, StopWords
+from sitesift.sources.runs import finish_run, finished_runs, new_run
 from sitesift.sources.tables import is_success
 
 DOC_COLUMNS = [name for name, _ in schemas.DOCUMENT_FIELDS]
@@ -64,7 +67,7 @@ def documents_from_pages(chosen: DataFrame, cfg: DocumentConfig) -> DataFrame:
     langs = detect_language(texts, cfg.profiles)
     j = enriched.join(kws, "capture_id", "left").join(langs, "capture_id", "left")
     return j.select(
-        F.col("norm_url").alias("url"), "title", "body_text",
+        "capture_id", F.col("norm_url").alias("url"), "title", "body_text",
         F.coalesce(F.col("keywords"), F.array().cast("array<string>")).alias("keywords"),
         "word_count", "char_count",
         F.coalesce(F.col("language"), F.lit("unknown")).alias("language"),
@@ -85,7 +88,35 @@ def build_documents(raw: DataFrame, known_urls: DataFrame, cfg: DocumentConfig,
     # Four branches (enrichment, phrases, keyword lists, language) read the chosen pages: write
     # them once so the extraction behind them runs once.
     chosen = materialize(choose_documents(cands, extracted, order_col))
-    return documents_from_pages(chosen, cfg)
+    return documents_from_pages(chosen, cfg).select(*DOC_COLUMNS)
+
+
+def run_document_job(raw: DataFrame, collection_urls: DataFrame, cfg: DocumentConfig, path: str) -> str:
+    """Append the new documents of ``raw`` to ``path`` as one run and return the run's folder.
+
+    The folder holds ``documents`` (JSON lines), ``quarantine`` (capture_id, url, reason; captures of known urls
+    are not looked at) and the ``report`` with the counts collected, successful, failed and skipped. Urls of the
+    collection and of earlier finished runs are skipped before extraction. A run that is stopped midway does not
+    count: the next one writes its documents again, and no url stands in two finished runs.
+    """
+    spark = raw.sparkSession
+    known = materialize(collection_urls.select("url").unionByName(finished_documents(spark, path).select("url")).distinct())
+    run = new_run(spark, path)
+    cands = candidate_captures(raw, known)
+    extracted = materialize(extracted_pages(cands.select("capture_id", "url", "html"), cfg.rules))
+    chosen = materialize(choose_documents(cands, extracted))
+    append_documents(documents_from_pages(chosen, cfg), f"{run}/documents")
+    fresh = raw.join(known, normalize_url(raw["url"]) == known["url"], "left_anti")
+    require_body(fresh, extracted).write.parquet(f"{run}/quarantine")
+    counts = run_summary(raw, known, spark.read.schema(schemas.DOCUMENT).json(f"{run}/documents"), None)
+    finish_run(run, counts.drop("total_written"))
+    return run
+
+
+def finished_documents(spark, path: str) -> DataFrame:
+    """The documents of all finished runs under ``path``."""
+    runs = [f"{run}/documents" for run in finished_runs(spark, path)]
+    return spark.read.schema(schemas.DOCUMENT).json(runs) if runs else spark.createDataFrame([], schemas.DOCUMENT)
 
 
 def require_body(raw: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -104,10 +135,10 @@ def require_body(raw: DataFrame, extracted: DataFrame) -> DataFrame:
     return j.select("capture_id", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def run_summary(raw: DataFrame, known_urls: DataFrame, written: DataFrame, prior_written: DataFrame) -> DataFrame:
+def run_summary(raw: DataFrame, known_urls: DataFrame, written: DataFrame, prior_written: DataFrame | None) -> DataFrame:
     """collected, successful, failed, skipped and total_written of one document run.
 
-    prior_written: one row with column ``written`` (non-blank lines already in the output).
+    prior_written: one row with column ``written`` (non-blank lines already in the output), or None.
     """
     urls = raw.select(normalize_url(F.col("url")).alias("url")).distinct()
     marked = urls.join(known_urls.select("url", F.lit(True).alias("known")), "url", "left")
@@ -116,6 +147,8 @@ def run_summary(raw: DataFrame, known_urls: DataFrame, written: DataFrame, prior
         F.count_if(F.coalesce(F.col("known"), F.lit(False))).cast("bigint").alias("skipped"),
     ).withColumn("k", F.lit(1))
     succ = written.agg(F.count("*").cast("bigint").alias("successful")).withColumn("k", F.lit(1))
+    if prior_written is None:
+        prior_written = written.limit(0).select(F.lit(0).alias("written"))
     prior = prior_written.agg(F.coalesce(F.sum("written"), F.lit(0)).cast("bigint").alias("prior")).withColumn("k", F.lit(1))
     j = counts.join(succ, "k").join(prior, "k")
     return j.select(

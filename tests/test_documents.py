@@ -7,11 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sitesift.functions.urls import normalize_url
 from sitesift.operators.language import language_accuracy, train_language_profiles
-from sitesift.plans.documents import DocumentConfig, build_documents, read_documents
+from sitesift.plans import documents, refresh
+from sitesift.plans.documents import DocumentConfig, build_documents, finished_documents, read_documents, run_document_job
 from sitesift.sources import tables as T
 from sitesift.sources.collection import collection_urls, read_collection
-from sitesift.streaming.documents import start_document_stream
+from sitesift.sources.runs import write_named_files
+from sitesift.streaming.documents import process_batch, start_document_stream, streamed_documents
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +41,11 @@ def test_stream_restarts_write_no_url_twice(spark, sf001, cfg, tmp_path):
     collection = read_collection(T.read_collection_lines(spark, sf001))
     caps.filter(F.col("arrived_at") <= cut).write.parquet(os.path.join(src, "drop1"))
     start_document_stream(spark, src + "/*", collection, sink, ckpt, cfg).awaitTermination()
-    first = read_documents(spark, sink).count()
+    first = streamed_documents(spark, sink).count()
     caps.filter(F.col("arrived_at") > cut).write.parquet(os.path.join(src, "drop2"))
     start_document_stream(spark, src + "/*", collection, sink, ckpt, cfg).awaitTermination()
     start_document_stream(spark, src + "/*", collection, sink, ckpt, cfg).awaitTermination()
-    out = read_documents(spark, sink)
+    out = streamed_documents(spark, sink)
     total = out.count()
     assert total >= first
     assert out.select("url").distinct().count() == total
@@ -50,6 +53,10 @@ def test_stream_restarts_write_no_url_twice(spark, sf001, cfg, tmp_path):
     batch = build_documents(caps, known, cfg, order_col="arrived_at")
     assert sorted(r.url for r in out.select("url").collect()) == sorted(r.url for r in batch.select("url").collect())
 
+    # a micro-batch that is repeated after a stop gives the same documents again
+    process_batch(caps.filter(F.col("arrived_at") > cut), 1, sink, cfg)
+    assert streamed_documents(spark, sink).count() == total
+
 
 def test_language_accuracy_at_least_ninety_percent(spark, data_root):
     # The largest folder is used: smaller ones hold too few held-out samples per language.
@@ -69,3 +76,61 @@ def test_site_job_writes_each_written_url_once(spark, sf001, tmp_path):
     assert sorted(r.url for r in docs.collect()) == sorted(written)
     jobs.run_site_job(spark, sf001, out)
     assert read_documents(spark, out).count() == len(written)
+
+
+def test_document_job_that_was_stopped_and_run_again(spark, sf001, cfg, tmp_path, monkeypatch):
+    path = str(tmp_path / "out")
+    caps = T.read_captures(spark, sf001)
+    known = collection_urls(read_collection(T.read_collection_lines(spark, sf001)))
+
+    def stop(run, report):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(documents, "finish_run", stop)
+        run_document_job(caps, known, cfg, path)
+    assert finished_documents(spark, path).count() == 0
+
+    run = run_document_job(caps, known, cfg, path)
+    found = finished_documents(spark, path)
+    assert found.count() == found.select("url").distinct().count() > 0
+    report = spark.read.json(f"{run}/report").first()
+    quarantine = spark.read.parquet(f"{run}/quarantine")
+    assert report["successful"] == found.count()
+    assert report["collected"] == report["successful"] + report["failed"] + report["skipped"]
+    assert quarantine.filter("reason is null").count() == 0 < quarantine.count()
+
+    again = run_document_job(caps, known, cfg, path)
+    assert spark.read.json(f"{again}/report").first()["successful"] == 0
+    assert finished_documents(spark, path).count() == found.count()
+
+
+def test_refreshed_collection_keeps_everything_the_second_time(spark, sf001, cfg, tmp_path, monkeypatch):
+    path = str(tmp_path / "collection")
+    stored = read_collection(T.read_collection_lines(spark, sf001))
+    caps = T.read_captures(spark, sf001)
+    run = refresh.refresh_collection(stored, caps, cfg, path)
+    changes = spark.read.parquet(f"{run}/changes")
+    urls = {r.url for r in stored.select(normalize_url(F.col("url")).alias("url")).collect() if r.url}
+    assert urls <= {r.url for r in changes.collect()} and changes.count() == changes.select("url").distinct().count()
+    assert {r.action for r in changes.collect()} >= {"added", "replaced"}
+
+    def stop(run, report):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "finish_run", stop)
+        refresh.refresh_collection(stored, caps, cfg, path)
+    assert refresh.current_collection(spark, path).count() == changes.count()
+
+    again = refresh.refresh_collection(stored, caps, cfg, path)
+    assert again != run
+    assert spark.read.json(f"{again}/report").first().asDict() == {"kept": changes.count(), "replaced": 0, "added": 0}
+
+
+def test_named_files_are_written_once(spark, tmp_path):
+    path = tmp_path / "runs"
+    rows = spark.createDataFrame([("b.jsonl", 1, None), ("a.jsonl", 2, "x"), ("b.jsonl", 3, "y")], "file_name string, n int, s string")
+    assert [write_named_files(rows, "file_name", str(path)) for _ in range(2)] == [2, 0]
+    assert sorted(f.name for f in path.iterdir() if f.name[0] != ".") == ["a.jsonl", "b.jsonl"]
+    assert sorted((path / "b.jsonl").read_text().splitlines()) == ['{"n":1,"s":null}', '{"n":3,"s":"y"}']
