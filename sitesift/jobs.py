@@ -131,7 +131,7 @@ def content_type_distribution(spark: SparkSession, d: str) -> DataFrame:
 
 def distribution_shares(spark: SparkSession, d: str) -> DataFrame:
     """Both distributions with percentages, in report order."""
-    return A.distribution_shares(_docs(spark, d))
+    return A.distribution_shares(materialize(_docs(spark, d).select("language", "content_type")))
 
 
 def signal_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -144,14 +144,19 @@ def date_range(spark: SparkSession, d: str) -> DataFrame:
     return A.date_range(_docs(spark, d))
 
 
+def _measures(spark: SparkSession, d: str) -> DataFrame:
+    """What the summaries count, parsed once: every document without its texts and lists."""
+    return materialize(_docs(spark, d).drop("title", "body_text", "keywords", "images"))
+
+
 def collection_stats(spark: SparkSession, d: str) -> DataFrame:
     """One-row summary of the collection."""
-    return A.collection_stats(_docs(spark, d))
+    return A.collection_stats(_measures(spark, d))
 
 
 def stats_report(spark: SparkSession, d: str) -> DataFrame:
     """The collection summary as ordered report lines."""
-    return A.stats_report(A.collection_stats(_docs(spark, d)))
+    return A.stats_report(A.collection_stats(_measures(spark, d)))
 
 
 def word_count_quantiles(spark: SparkSession, d: str) -> DataFrame:
