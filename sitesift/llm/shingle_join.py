@@ -16,7 +16,9 @@ orders of the shingles:
 
 Groups of thousands of near copies would still give all their pairs. So each shingle first links its
 group to one central member, the components of those links are found, and only then do the members of
-*different* components meet. What this skips is already connected, so components stay exact.
+*different* components meet. What this skips is already connected, so components stay exact. In large groups
+they meet only if sketches of their whole sets allow it: each shingle flips one bit of a sketch, so two sets
+differ in at least as many shingles as their sketches do in bits.
 
 Sets hold 64-bit hashes. Two different shingles or sets share one with a probability of about
 n^2 / 2^65 for n of them.
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +42,8 @@ from sitesift.llm.storage import keep
 SPARE = 128
 #: Prefixes hold 48 bits of each hash, which shuffle smaller; a false meeting costs a comparison at most.
 _SHORT = (1 << 48) - 1
+#: 64-bit words of a sketch, and the size from which a shingle's group uses them.
+SKETCH, CROWD = 16, 16
 _SET = "class long, n long, shingles array<long>"
 
 
@@ -62,15 +66,24 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each value of the lowest bits of a hash: whether an odd number of shingles has it."""
+    return np.packbits(np.bincount(shingles & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1).tobytes()
+
+
 def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The size of each text's set and a hash of the set that names its class."""
+    """The size of each text's set, a hash of the set that names its class, and the set's sketch."""
     for batch in batches:
         sets = (shingle_hashes(t, width) for t in batch.column(2).to_pylist())
-        found = [(len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None) for s in sets]
-        sizes, classes = zip(*found, strict=True) if found else ((), ())
+        found = [(len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None, _sketch(s)) for s in sets]
+        sizes, classes, sketches = zip(*found, strict=True) if found else ((), (), ())
+        words = pa.array(np.frombuffer(b"".join(sketches), "<i8"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())],
-            ["doc_id", "version", "n_shingles", "class"],
+            [
+                batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * SKETCH, pa.int32()), words),
+            ],
+            ["doc_id", "version", "n_shingles", "class", "sketch"],
         )
 
 
@@ -80,13 +93,18 @@ def _outside(n: Column, percent: int) -> Column:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """Each text's class, the size of its set, and the set's shingles: all, or those of its prefix."""
+    """Each class, the size of its set, and the set's shingles: all, or those of its prefix. A task gives each class once."""
+    seen: set[int] = set()
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
-            sets = [s for t in batch.column(0).slice(at, 512).to_pylist() if len(s := shingle_hashes(t, width))]
-            if not sets:
+            found = {}
+            for text in batch.column(0).slice(at, 512).to_pylist():
+                if len(s := shingle_hashes(text, width)) and (name := xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63)) not in seen:
+                    found[name] = s
+            if not found:
                 continue
-            classes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
+            seen.update(found)
+            classes, sets = list(found), list(found.values())
             left_out = [0 if whole else max(0, -(-len(s) * percent // 100) - SPARE) for s in sets]
             parts = sets if whole else [(s[: len(s) - n] >> 16) & _SHORT for s, n in zip(sets, left_out, strict=True)]
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -112,6 +130,13 @@ def _in_reach(x: str, y: str, percent: int) -> Column:
     return sizes & (F.col(f"{x}.rank") <= F.col(f"{x}.shared") - o + 1) & (F.col(f"{y}.rank") <= F.col(f"{y}.shared") - o + 1)
 
 
+def _may_be_alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sketches of x and y differ in no more bits than similar sets may in shingles."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    bits = sum((F.bit_count(F.get(f"{x}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return bits <= n + m - 2 * _least_common(n, m, percent)
+
+
 def _verified(pairs: DataFrame, by_class: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
     pairs = keep(pairs)
@@ -149,29 +174,27 @@ def near_duplicates(
     """
     text = F.col(text_col).cast("string")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    schema = T.StructType([texts.schema["doc_id"]]).add("version", "long").add("n_shingles", "long").add("class", "long")
+    schema = T.StructType([texts.schema["doc_id"]]).add("version", "long").add("n_shingles", "long").add("class", "long").add("sketch", T.ArrayType(T.LongType()))
     sets = keep(texts.mapInArrow(lambda batches: _described(batches, width), schema))
     # One row for each class, so that later joins never meet the copies of a set that many documents have.
     by_class = keep(
         sets.where("n_shingles > 0").groupBy("class")
-        .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"), F.min("version").alias("version"), F.max("n_shingles").alias("n"))
+        .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"), F.min("version").alias("version"), F.max("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
     )
 
     # Shingles of more than one class. Copies of one set give a shingle equal smallest and largest class.
     rows = texts.select("text").mapInArrow(lambda batches: _sets(batches, width, percent, whole=False), _SET)
-    rows = rows.select("class", F.explode("shingles").alias("shingle"))
+    group = Window.partitionBy("shingle")
     shared = (
-        rows.groupBy("shingle")
-        .agg(F.count("*").alias("uses"), F.min("class").alias("low"), F.max("class").alias("high"))
+        rows.select("class", F.explode("shingles").alias("shingle"))
+        .select("class", "shingle", F.count("*").over(group).alias("uses"), F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"))
         .where("low < high")
-        .select("shingle", "uses")
     )
     # One row for each class that shares enough to have a partner at all: one of the smallest size allowed.
     smallest = F.ceil(F.col("n") * percent / 100 - F.lit(1e-9))
     enough = F.greatest(F.least(F.lit(SPARE), F.ceil(smallest * percent / 100 - F.lit(1e-9))), F.lit(1))
     classes = keep(
-        rows.join(shared, "shingle")
-        .select("class", "shingle", "uses")
+        shared.select("class", "shingle", "uses")
         .distinct()
         .groupBy("class")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("ranked"))
@@ -207,18 +230,23 @@ def near_duplicates(
     )
     main = (
         placed.groupBy("shingle")
-        .agg(F.max(F.struct("centre", "class", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high"))
+        .agg(
+            F.max(F.struct("centre", "class", "part")).alias("hub"), F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size")
+        )
         .where("low < high")
-        .select("shingle", F.col("hub.part").alias("main"))
+        .select("shingle", F.col("hub.part").alias("main"), "size")
     )
-    outside = placed.join(main, "shingle").where("part != main").drop("main")
-    across = (
-        outside.alias("x").join(placed.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
-        .where(F.col("x.part") != F.col("y.part")).where(_in_reach("x", "y", percent))
-        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
-        .distinct()
-    )
-    links = first.unionByName(_verified(across, by_class, texts, width, percent))
+    apart = keep(placed.drop("centre").join(main, "shingle"))
+    crowds = apart.where(F.col("size") >= CROWD).join(by_class.select("class", "sketch"), "class")
+
+    def across(members: DataFrame, *conditions: Column) -> DataFrame:
+        pairs = members.where("part != main").alias("x").join(members.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
+        for condition in (F.col("x.part") != F.col("y.part"), _in_reach("x", "y", percent), *conditions):
+            pairs = pairs.where(condition)
+        return pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
+
+    pairs = across(apart.where(F.col("size") < CROWD)).unionByName(across(crowds, _may_be_alike("x", "y", percent))).distinct()
+    links = first.unionByName(_verified(pairs, by_class, texts, width, percent))
     groups = connected_components(links)
 
     # Back to documents: the smallest id of each class, then of each component.
