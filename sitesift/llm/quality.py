@@ -115,9 +115,10 @@ def train(
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each text and their shares of it."""
     for batch in batches:
         rows, shares = [], []
-        for text in batch.column(1).to_pylist():
+        for text in batch.column(2).to_pylist():
             counts = np.zeros(BUCKETS, np.int64)
             for part in grams(text):
                 counts += np.bincount(part, minlength=BUCKETS)
@@ -125,26 +126,41 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(found.astype("<i4").tobytes())
             shares.append((counts[found] / max(1, counts.sum())).astype("<f4").tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(rows, pa.binary()), pa.array(shares, pa.binary())], ["label", "rows", "shares"]
+            [batch.column(0), batch.column(1), pa.array(rows, pa.binary()), pa.array(shares, pa.binary())], ["label", "key", "rows", "shares"]
         )
 
 
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from all texts of the task."""
+    texts, labels = [], []
+    for batch in batches:
+        labels += batch.column("label").to_pylist()
+        for rows, shares in zip(batch.column("rows").to_pylist(), batch.column("shares").to_pylist(), strict=True):
+            texts.append((np.frombuffer(rows, "<i4"), np.frombuffer(shares, "<f4")))
+    model = train(texts, np.array(labels, int))
+    yield pa.RecordBatch.from_arrays([pa.array([model.odds.astype("<f4").tobytes()], pa.binary()), pa.array([model.base])], ["odds", "base"])
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample: int = SAMPLE) -> QualityModel:
     """Train on at most ``sample`` rows of ``labelled``, chosen by a hash of the text.
 
     Labels are 1 for good and 0 for bad; rows with another or no label are left out. Without any row the
-    model scores everything 0.5. Texts are counted where they lie; the driver gets their hashed counts.
+    model scores everything 0.5. Texts are counted where they lie; one task gets the counts of the sample and
+    trains, and the driver gets the finished model.
     """
-    rows = (
-        labelled.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    found = (
+        labelled.select(F.col(label_col).cast("int").alias("label"), F.xxhash64(text).alias("key"), text.alias("text"))
         .where("label in (0, 1)")
-        .orderBy(F.xxhash64("text"), "label")
+        .mapInArrow(_counted, "label int, key long, rows binary, shares binary")
+        .orderBy("key", "label")
         .limit(sample)
-        .mapInArrow(_counted, "label int, rows binary, shares binary")
+        .mapInArrow(_trained, "odds binary, base double")
         .collect()
     )
-    texts = [(np.frombuffer(r["rows"], "<i4"), np.frombuffer(r["shares"], "<f4")) for r in rows]
-    return train(texts, np.array([r["label"] for r in rows], int))
+    if not found:
+        return train([], np.empty(0, int))
+    return QualityModel(np.frombuffer(found[0]["odds"], "<f4"), found[0]["base"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
