@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,18 +47,13 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(1)
-def _own_library(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 def token_ids(encoder: tiktoken.Encoding, path: str, text: str) -> np.ndarray:
     """The ids of ``text`` by the tokenizer file ``path``, of which ``encoder`` is the ``byte_encoder``."""
     try:
         ids = encoder.encode_to_numpy(text, allowed_special="all")
     except ValueError:
         # The encoder's word pattern gives up on about a million white-space characters in a row.
-        ids = _own_library(path).encode(text, add_special_tokens=False).ids
+        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     return np.asarray(ids, "<u4")
 
 

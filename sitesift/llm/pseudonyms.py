@@ -123,16 +123,23 @@ def _form(part: str) -> int:
     return 0 if len(part) == 1 else 1 if part[0] == "0" else 2
 
 
-@lru_cache(64)
+#: What ``_days_like`` has found. A plain table travels to workers with its function, unlike a caching decorator.
+_FOUND_DAYS: dict[tuple, tuple[list[int], dict[int, int]]] = {}
+
+
 def _days_like(day_form: int | None, month_form: int | None, late: bool) -> tuple[list[int], dict[int, int]]:
     """The days that can be written in these forms, if ``late`` only those after the 12th, and their places in the list."""
+    form = (day_form, month_form, late)
+    if form in _FOUND_DAYS:
+        return _FOUND_DAYS[form]
     found = []
     for number in range(_DAYS):
         date = _FIRST_DAY + dt.timedelta(number)
         fits = all(f is None or (n > 9) == (f == 2) for n, f in ((date.day, day_form), (date.month, month_form)))
         if fits and (date.day > 12 or not late):
             found.append(number)
-    return found, {number: i for i, number in enumerate(found)}
+    _FOUND_DAYS[form] = found, {number: i for i, number in enumerate(found)}
+    return _FOUND_DAYS[form]
 
 
 def _day_number(year: str, month: str, day: str) -> int | None:
