@@ -24,16 +24,26 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A name for a passing column that none of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Null texts are judged as empty ones; other columns stay."""
     model = queries.quality_model(docs, read_table(spark, table_dir, "labels"))
-    return quality.score_quality(docs, model, score_col="quality_score").where(F.col("quality_score") >= GOOD).drop("quality_score")
+    score = _unused(docs, "quality_score")
+    return quality.score_quality(docs, model, score_col=score).where(F.col(score) >= GOOD).drop(score)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop the lines that stand on many sites, and documents of which nothing is left."""
-    cut = line_spread.remove_spread_lines(docs, count_col="cut_lines")
-    return _measured(cut.where("cut_lines = 0 or text != ''").drop("cut_lines"))
+    """Drop the lines that stand on many sites, and documents of which nothing is left. Other columns and null texts stay."""
+    count = _unused(docs, "cut_lines")
+    cut = line_spread.remove_spread_lines(docs, count_col=count)
+    return _measured(cut.where((F.col(count) == 0) | (F.col("text") != "")).drop(count))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
