@@ -77,10 +77,16 @@ def _profiles(spark: SparkSession, d: str) -> DataFrame:
     return L.train_language_profiles(T.read_lang_samples(spark, d))
 
 
-def _doc_config(spark: SparkSession, d: str) -> D.DocumentConfig:
+def document_config(spark: SparkSession, d: str) -> D.DocumentConfig:
+    """The rules, stop words and language profiles that document jobs need."""
     return D.DocumentConfig(_rules(spark, d), _stops(spark, d), _profiles(spark, d))
 
 
+def known_urls(spark: SparkSession, d: str) -> DataFrame:
+    """The urls that the stored collection holds."""
+    return COL.collection_urls(_docs(spark, d))
+
+
 def _edges(spark: SparkSession, d: str, rules: Rules) -> DataFrame:
     raw = T.read_captures(spark, d)
     return LK.link_graph(T.read_seeds(spark, d), first_fetches(raw), LK.extract_links(successful_pages(raw)), rules)
@@ -606,7 +612,7 @@ def duplicate_bodies(spark: SparkSession, d: str) -> DataFrame:
 def build_documents(spark: SparkSession, d: str) -> DataFrame:
     """New documents for captured urls the collection does not hold yet, as a run of the document job writes them."""
     path = _scratch(spark, "documents")
-    D.run_document_job(T.read_captures(spark, d), COL.collection_urls(_docs(spark, d)), _doc_config(spark, d), path)
+    D.run_document_job(T.read_captures(spark, d), COL.collection_urls(_docs(spark, d)), document_config(spark, d), path)
     return D.finished_documents(spark, path)
 
 
@@ -625,7 +631,7 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_collection(spark: SparkSession, d: str) -> DataFrame:
     """The newest version of every page, stored or captured, as the refresh writes it to a new collection."""
-    run = refresh(_docs(spark, d), T.read_captures(spark, d), _doc_config(spark, d), _scratch(spark, "refresh"))
+    run = refresh(_docs(spark, d), T.read_captures(spark, d), document_config(spark, d), _scratch(spark, "refresh"))
     return spark.read.parquet(f"{run}/changes").select("url", "action", "source_id", "body_text")
 
 
@@ -635,7 +641,7 @@ def write_site_files(spark: SparkSession, d: str, path: str) -> tuple[DataFrame,
     Returns the documents of all runs and, for each seed, how many urls were collected, successful and failed. A
     run that has its file already is not written again.
     """
-    cfg = _doc_config(spark, d)
+    cfg = document_config(spark, d)
     visited = materialize(_crawl(spark, d, cfg.rules).select("seed_id", "url"))
     raw = T.read_captures(spark, d)
     fetched = successful_pages(raw).join(visited.select(F.col("url").alias("norm_url")).distinct(), "norm_url", "left_semi")
@@ -692,7 +698,7 @@ def run_site_job(spark: SparkSession, d: str, out_path: str) -> DataFrame:
     chosen = raw.withColumn("_n", normalize_url(F.col("url"))).join(
         written.select(F.col("url").alias("_n")), "_n", "left_semi").drop("_n")
     known = D.known_urls_of(_docs(spark, d), D.read_documents(spark, out_path) if _exists(spark, out_path) else None)
-    D.append_documents(D.build_documents(chosen, known, _doc_config(spark, d)), out_path)
+    D.append_documents(D.build_documents(chosen, known, document_config(spark, d)), out_path)
     return outcomes
 
 
@@ -717,7 +723,7 @@ def seed_run_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, d: str) -> DataFrame:
     """Documents appended by the streaming job over the captures, read back from its sink."""
-    cfg = _doc_config(spark, d)
+    cfg = document_config(spark, d)
     base = _scratch(spark, "stream_documents")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
     # A pattern: file streams take a folder of part files or a pattern, but not the path of one file.
