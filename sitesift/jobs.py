@@ -23,13 +23,16 @@ from sitesift.operators import extract as X
 from sitesift.operators import keywords as K
 from sitesift.operators import language as L
 from sitesift.operators import links as LK
+from sitesift.operators import link_texts as LT
 from sitesift.operators import ranks as R
 from sitesift.operators import redirects as RD
+from sitesift.operators import revisits as RV
 from sitesift.operators import versions as V
 from sitesift.operators import word_index as W
 from sitesift.operators.html import html_elements, html_tokens
 from sitesift.plans import documents as D
 from sitesift.plans import pages as P
+from sitesift.plans.merge import merge_pages
 from sitesift.plans.refresh import refresh_collection as refresh
 from sitesift.session import ensure_checkpoint_dir, materialize, spread_pages
 from sitesift.sources import collection as COL
@@ -41,6 +44,7 @@ from sitesift.sources.runs import write_named_files
 from sitesift.sources.validation import violations
 from sitesift.streaming.crawl_health import current_health, start_health_stream
 from sitesift.streaming.documents import start_document_stream, streamed_documents
+from sitesift.streaming.frontier import frontier, start_frontier_stream
 
 
 # ----------------------------------------------------------------------------- shared inputs
@@ -566,6 +570,21 @@ def rank_pages(spark: SparkSession, d: str) -> DataFrame:
     return R.rank_pages(pages, R.page_links(_links(spark, d), pages))
 
 
+def link_texts(spark: SparkSession, d: str) -> DataFrame:
+    """What other pages call each page, captured or not."""
+    first = materialize(first_fetches(T.read_captures(spark, d)).select("url", "capture_id"))
+    return LT.link_texts(_pages(spark, d).join(first.select("capture_id"), "capture_id", "left_semi"), first)
+
+
+def stream_frontier(spark: SparkSession, d: str) -> DataFrame:
+    """The urls still to fetch, from the stream over the captures."""
+    base = _scratch(spark, "frontier")
+    tables = os.path.join(base, "tables")
+    # A pattern: file streams take a folder of part files or a pattern, but not the path of one file.
+    start_frontier_stream(spark, f"{d}/[w]eb_captures.parquet", tables, os.path.join(base, "checkpoint"), _rules(spark, d)).awaitTermination()
+    return frontier(spark, tables)
+
+
 def stream_crawl_health(spark: SparkSession, d: str) -> DataFrame:
     """Fetch outcomes for every host and hour, counted by the stream over the captures."""
     base = _scratch(spark, "crawl_health")
@@ -585,26 +604,46 @@ def page_changes(spark: SparkSession, d: str) -> DataFrame:
     return V.page_changes(materialize(named.join(bodies, "capture_id")))
 
 
-def _page_bodies(spark: SparkSession, d: str) -> DataFrame:
-    """The non-empty body of every url that own or partner captures hold: url, body_text.
+def _all_visits(own: DataFrame, other: DataFrame, other_id: str) -> DataFrame:
+    """Successful rows of both tables with one capture_id: numbers of the two overlap, so it is twice the number, plus one for ``other``."""
+    columns = ["url", "status", "fetched_at", "html"]
+    both = own.select((F.col("capture_id") * 2).alias("capture_id"), *columns).unionByName(other.select((F.col(other_id) * 2 + 1).alias("capture_id"), *columns))
+    return successful_pages(both)
+
+
+def _page_versions(spark: SparkSession, d: str) -> DataFrame:
+    """The page of every url that own or partner captures hold with a body: capture_id, url, norm_url, fetched_at and what was extracted.
 
     A url's earliest successful capture is taken, an own one before a partner's, then the one with the
     smallest number.
     """
-    own = T.read_captures(spark, d).select(F.lit(0).alias("source"), F.col("capture_id").alias("id"), "url", "status", "fetched_at", "html")
-    partner = T.read_partner_captures(spark, d).select(F.lit(1).alias("source"), F.col("partner_id").alias("id"), "url", "status", "fetched_at", "html")
-    ok = own.unionByName(partner).filter(T.is_success(F.col("status"), F.col("html"))).withColumn("norm_url", normalize_url(F.col("url")))
-    first = ok.groupBy("norm_url").agg(F.min(F.struct("fetched_at", "source", "id")).alias("first")).select("first.source", "first.id")
-    # Numbers of the two sources overlap: twice the number, plus one for a partner's, tells them apart.
-    chosen = ok.join(first, ["source", "id"], "left_semi").withColumn("capture_id", F.col("id") * 2 + F.col("source")).dropDuplicates(["capture_id"])
-    chosen = materialize(chosen.select("capture_id", "url", "norm_url", "html"))
-    bodies = P.extracted_pages(chosen, _rules(spark, d)).filter("body_text != ''")
-    return chosen.select("capture_id", F.col("norm_url").alias("url")).join(bodies.select("capture_id", "body_text"), "capture_id").drop("capture_id")
+    every = _all_visits(T.read_captures(spark, d), T.read_partner_captures(spark, d), "partner_id")
+    order = F.struct("fetched_at", F.col("capture_id") % 2, "capture_id")
+    first = every.groupBy("norm_url").agg(F.min_by("capture_id", order).alias("capture_id"))
+    chosen = materialize(every.join(first.select("capture_id"), "capture_id", "left_semi").select("capture_id", "url", "norm_url", "fetched_at", "html"))
+    bodies = P.extracted_pages(chosen.select("capture_id", "url", "html"), _rules(spark, d)).filter("body_text != ''")
+    return chosen.drop("html").join(bodies, "capture_id")
 
 
 def duplicate_bodies(spark: SparkSession, d: str) -> DataFrame:
     """Groups of urls, own and partners', whose pages have the same body."""
-    return V.same_bodies(materialize(_page_bodies(spark, d)))
+    return V.same_bodies(materialize(_page_versions(spark, d).select(F.col("norm_url").alias("url"), "body_text")))
+
+
+def merge_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Every address of the collection merged from own and partner captures, with the document it leads to."""
+    ends = RD.follow_redirects(RD.redirect_targets(T.read_redirects(spark, d)))
+    run = merge_pages(_page_versions(spark, d), ends, document_config(spark, d), _scratch(spark, "merged"))
+    return spark.read.parquet(f"{run}/addresses")
+
+
+def recrawl_plan(spark: SparkSession, d: str) -> DataFrame:
+    """How fast every page's site changes, and how likely the page has changed since its last visit."""
+    pages = materialize(_all_visits(T.read_captures(spark, d), T.read_revisits(spark, d), "revisit_id"))
+    bodies = P.extracted_pages(pages.select("capture_id", "url", "html"), _rules(spark, d))
+    digest = F.sha2(F.coalesce("body_text", F.lit("")).cast("binary"), 256).alias("digest")
+    visits = pages.select("capture_id", F.col("norm_url").alias("url"), "fetched_at").join(bodies.select("capture_id", digest), "capture_id", "left")
+    return RV.recrawl_plan(materialize(visits.withColumnRenamed("capture_id", "visit_id")))
 
 
 # ----------------------------------------------------------------------------- document jobs

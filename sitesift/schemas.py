@@ -84,6 +84,16 @@ PARTNER_CAPTURES = T.StructType(
     ]
 )
 
+PAGE_REVISITS = T.StructType(
+    [
+        T.StructField("revisit_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("html", T.StringType()),
+    ]
+)
+
 # One document of the collection, in the field order of the JSON lines we write.
 DOCUMENT_FIELDS = [
     ("url", T.StringType()),
@@ -112,4 +122,5 @@ TABLE_SCHEMAS = {
     "extract_rules": EXTRACT_RULES,
     "url_redirects": REDIRECTS,
     "partner_captures": PARTNER_CAPTURES,
+    "page_revisits": PAGE_REVISITS,
 }

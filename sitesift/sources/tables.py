@@ -52,6 +52,10 @@ def read_partner_captures(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "partner_captures")
 
 
+def read_revisits(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, "page_revisits")
+
+
 def is_success(status: Column, html: Column) -> Column:
     """A capture succeeds when its status is 2xx and its html is neither null nor empty."""
     return (status >= 200) & (status < 300) & html.isNotNull() & (F.length(html) > 0)
