@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -87,13 +88,40 @@ def _account(text: str, key: Feistel, undo: bool) -> str:
             return _refill(text, found)
 
 
+#: Telephone country codes of one and two digits; all others have three.
+_COUNTRY_CODES = (
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+    "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98"
+).split()
+
+
+def _north_american(digits: str, key: Feistel, undo: bool) -> str | None:
+    """Ten digits whose area and office start with 2 to 9 get other such digits; None if they do not."""
+    area, office, line = int(digits[:3]), int(digits[3:6]), int(digits[6:])
+    if area < 200 or office < 200:
+        return None
+    value, line = divmod(key.permute(((area - 200) * 800 + office - 200) * 10_000 + line, 800 * 800 * 10_000, "national", undo), 10_000)
+    area, office = divmod(value, 800)
+    return f"{area + 200}{office + 200}{line:04}"
+
+
 def _phone(text: str, key: Feistel, undo: bool) -> str:
-    """International numbers keep their country code."""
-    code = re.match(r"\+\d{1,3}", text)[0]
-    rest = _digits(text[len(code):])
-    if not 7 <= len(rest) + len(code) - 1 <= 15:
+    """International numbers keep their country code, and a zero in brackets behind it."""
+    digits = _digits(text)
+    if not 7 <= len(digits) <= 15:
         return text
-    return code + _refill(text[len(code):], f"{key.permute(int(rest), 10 ** len(rest), 'phone', undo):0{len(rest)}}")
+    code = next((digits[:n] for n in (1, 2) if digits[:n] in _COUNTRY_CODES), digits[:3])
+    kept = code + "0" * bool(re.match(rf"\+{code}[ .-]?\(0\)", text))
+    rest = digits[len(kept):]
+    american = code == "1" and len(rest) == 10
+    new = _north_american(rest, key, undo) if american else None
+    value = int(rest)
+    while new is None:
+        value = key.permute(value, 10 ** len(rest), f"phone {code}", undo)
+        new = f"{value:0{len(rest)}}"
+        if american and min(new[0], new[3]) >= "2":  # belongs to the valid ones
+            new = None
+    return _refill(text, kept + new)
 
 
 def _address(text: str, key: Feistel, undo: bool) -> str:
@@ -118,28 +146,25 @@ def _social(text: str, key: Feistel, undo: bool) -> str:
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1)).days
 
 
-def _form(part: str) -> int:
-    """How a day or month is written: with one digit, with a zero before it, or with two digits that it needs."""
-    return 0 if len(part) == 1 else 1 if part[0] == "0" else 2
+#: What ``_days_like`` has found. A plain table travels to workers with its function, unlike a caching decorator.
+_DAYS_BY_FORM: dict[tuple[int, bool], list[int]] = {}
 
 
-#: What ``_days_like`` has found. A plain table travels to workers with its function, unlike a caching decorator.
-_FOUND_DAYS: dict[tuple, tuple[list[int], dict[int, int]]] = {}
+def _form(date: dt.date) -> tuple[int, bool]:
+    """Whether the day has one digit, two, or is no possible month, and whether the month has two digits."""
+    return (date.day > 9) + (date.day > 12), date.month > 9
 
 
-def _days_like(day_form: int | None, month_form: int | None, late: bool) -> tuple[list[int], dict[int, int]]:
-    """The days that can be written in these forms, if ``late`` only those after the 12th, and their places in the list."""
-    form = (day_form, month_form, late)
-    if form in _FOUND_DAYS:
-        return _FOUND_DAYS[form]
-    found = []
-    for number in range(_DAYS):
-        date = _FIRST_DAY + dt.timedelta(number)
-        fits = all(f is None or (n > 9) == (f == 2) for n, f in ((date.day, day_form), (date.month, month_form)))
-        if fits and (date.day > 12 or not late):
-            found.append(number)
-    _FOUND_DAYS[form] = found, {number: i for i, number in enumerate(found)}
-    return _FOUND_DAYS[form]
+def _other_day(number: int, key: Feistel, undo: bool) -> dt.date:
+    """The pseudonym of a day. It can be written in all ways in which the day itself can, so it is the same for all of them."""
+    if not _DAYS_BY_FORM:
+        found: dict[tuple[int, bool], list[int]] = {}
+        for n in range(_DAYS):
+            found.setdefault(_form(_FIRST_DAY + dt.timedelta(n)), []).append(n)
+        _DAYS_BY_FORM.update(found)
+    form = _form(_FIRST_DAY + dt.timedelta(number))
+    days = _DAYS_BY_FORM[form]
+    return _FIRST_DAY + dt.timedelta(days[key.permute(bisect_left(days, number), len(days), f"date {form}", undo)])
 
 
 def _day_number(year: str, month: str, day: str) -> int | None:
@@ -154,7 +179,7 @@ def _date(text: str, key: Feistel, undo: bool) -> str:
     """Days from 1900 to 2099: year-month-day, day.month.year, or month/day/year.
 
     Where the year is last after slashes or hyphens and the second number can be no day of that month, the
-    day comes first. Days and months of one digit get a date that is written with as many digits.
+    day comes first.
     """
     mark = next(c for c in text if not c.isdigit())
     parts = text.split(mark)
@@ -164,38 +189,43 @@ def _date(text: str, key: Feistel, undo: bool) -> str:
         order = (2, 1, 0)
     else:
         order = (2, 0, 1)
-    late = False
     if (number := _day_number(*(parts[i] for i in order))) is None:
         if order != (2, 0, 1) or (number := _day_number(parts[2], parts[1], parts[0])) is None:
             return text
-        order, late = (2, 1, 0), True
+        order = (2, 1, 0)
     _, month, day = (parts[i] for i in order)
-    short = len(day) == 1 or len(month) == 1
-    if short or late:
-        forms = (_form(day), _form(month)) if short else (None, None)
-        days, places = _days_like(*forms, late)
-        number = days[key.permute(places[number], len(days), f"date {forms} {late}", undo)]
-    else:
-        number = key.permute(number, _DAYS, "date", undo)
-    date = _FIRST_DAY + dt.timedelta(number)
+    date = _other_day(number, key, undo)
     new = (f"{date.year}", f"{date.month:0{len(month)}}", f"{date.day:0{len(day)}}")
     return mark.join(new[order.index(i)] for i in range(3))
 
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
+
+def _named_date(text: str, key: Feistel, undo: bool) -> str:
+    """Dates with the English name of the month: March 5, 1984, or 5th March 1984."""
+    month = re.search("[A-Z][a-z]+", text)[0]
+    day, year = re.findall("[0-9]+", text)
+    if (number := _day_number(year, str(_MONTHS.index(month) + 1), day)) is None:
+        return text
+    date = _other_day(number, key, undo)
+    ending = "th" if date.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(date.day % 10, "th")
+    new = re.sub("(?<=[0-9])(?:st|nd|rd|th)", ending, text.replace(month, _MONTHS[date.month - 1]))
+    return _refill(new, f"{date.day:0{len(day)}}{date.year}")
+
+
 def _national(text: str, key: Feistel, undo: bool) -> str:
-    """Telephone numbers without a country code: North American ones, and others that start with a zero."""
+    """Telephone numbers without a country code: North American ones, and others that start with a zero.
+
+    A North American number gets the same pseudonym with and without its country code.
+    """
     digits = _digits(text)
     if digits[0] == "0":
         if not 9 <= len(digits) <= 12:
             return text
         return _refill(text, f"0{key.permute(int(digits[1:]), 10 ** (len(digits) - 1), 'trunk', undo):0{len(digits) - 1}}")
-    area, office, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
-    if area < 200 or office < 200:
-        return text
-    value = key.permute(((area - 200) * 800 + office - 200) * 10_000 + line, 800 * 800 * 10_000, "national", undo)
-    value, line = divmod(value, 10_000)
-    area, office = divmod(value, 800)
-    return _refill(text, f"{digits[:-10]}{area + 200}{office + 200}{line:04}")
+    new = _north_american(digits[-10:], key, undo)
+    return text if new is None else _refill(text, digits[:-10] + new)
 
 
 #: Countries by the length of their bank account numbers (IBAN), without the country and the check digits.
@@ -262,6 +292,9 @@ def _mail(text: str, key: Feistel, undo: bool) -> str:
     return "".join(reversed(out)) + at + host
 
 
+#: Ten digits in a row are a telephone number only behind one of these words.
+_CALLS = "tel phone telephone call mobile cell fax".split()
+
 #: What is looked for, in this order; where two patterns fit at one place, the first wins.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel, bool], str]]] = {
     "mail": (r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
@@ -271,12 +304,17 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel, bool], str]]] = {
         r"(?<![\w.-])(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?-\d\d?-\d{4}|(?<!/)(?:\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4})(?!/))(?![\w-]|\.\d)",
         _date,
     ),
+    "named": (
+        rf"(?<![\w.-])(?:(?:{'|'.join(_MONTHS)}) \d\d?(?:st|nd|rd|th)?,? \d{{4}}|\d\d?(?:st|nd|rd|th)? (?:{'|'.join(_MONTHS)}),? \d{{4}})(?![\w-]|\.\d)",
+        _named_date,
+    ),
     "social": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     "account": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)", _account),
     "national": (
         r"(?<![\w.+/-])(?:(?:1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
-        r"|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,3})(?![\w/-]|\.\d)",
+        r"|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,3}"
+        rf"|[2-9]\d\d[2-9]\d{{6}}(?:{'|'.join(f'(?<=\b(?i:{word}){gap}[0-9]{{10}})' for word in _CALLS for gap in (' ', ': ', '[.] '))}))(?![\w/-]|\.\d)",
         _national,
     ),
 }
@@ -288,7 +326,7 @@ def _any_of(names: list[str]) -> re.Pattern:
 
 _ANY = _any_of(list(FORMATS))
 #: For texts without an @: how all other formats start is found much faster.
-_NUMBERS = re.compile(f"(?=[0-9+(]|[A-Z][A-Z][0-9])(?:{_any_of([name for name in FORMATS if name != 'mail']).pattern})", re.ASCII)
+_NUMBERS = re.compile(f"(?=[0-9+(]|[A-Z][A-Z][0-9]|[ADFJMNOS][a-z][a-z])(?:{_any_of([name for name in FORMATS if name != 'mail']).pattern})", re.ASCII)
 
 
 class Pseudonymizer:
@@ -326,8 +364,8 @@ def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
     """Return ``docs`` with pseudonyms in ``text_col`` and, if named, the number of replaced values.
 
     Found are mail addresses, telephone numbers with a country code, North American ones and those that start
-    with a zero, dates, IBANs, US social security numbers, IPv4 addresses, and card or account numbers of 13 to
-    19 digits. Values that fail their format's check stay
+    with a zero, dates in digits or with an English month name, IBANs, US social security numbers, IPv4 addresses, and card or account numbers of 13 to
+    19 digits. However a date or an international number is written, its pseudonym is the same. Values that fail their format's check stay
     as they are. A null text stays null with a count of 0. All other columns and repeated rows are kept; a
     column named like ``count_col`` is replaced. ``undo`` restores the original text under the same key.
     """

@@ -11,6 +11,7 @@ VALUES = [
     "4111 1111 1111 1111", "4785380592391139",
     "03/15/1984", "15/03/1984", "1.2.1984", "11.2.1984", "01.2.1984", "3/5/1984", "25/3/1984", "1984/03/15", "15-03-1984",
     "(212) 555-0187", "212-555-0187", "212.555.0187", "1-212-555-0187", "030 12345678", "(020) 7946 0958",
+    "March 15, 1984", "5 May 1984", "3rd June 1984", "+49 (0)170 1234567", "+12125550187", "+1 212 555 0187", "+358 40 1234567",
     "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "DE88370400440532013000",
 ]
 
@@ -78,3 +79,32 @@ def test_dates_of_every_form_come_back():
 def test_other_numbers_stay():
     for text in ["100-200-3000", "see /2024/03/15/ for more", "13/32/1984", "31.2.1984", "version 2.10.3", "ratio 1/2/3", "0 12 345"]:
         assert Pseudonymizer(KEY).replace(text) == (text, 0)
+
+
+@pytest.mark.parametrize("written", [
+    ["+491701234567", "+49 170 1234567", "+49 (0)170 1234567", "+49-170-123-4567"],
+    ["+1 212 555 0187", "+12125550187", "(212) 555-0187", "212-555-0187", "1-212-555-0187", "tel 2125550187", "Phone: 2125550187"],
+    ["+358401234567", "+358 40 1234567"],
+])
+def test_numbers_written_differently_stay_linked(written):
+    new = {re.sub(r"\D", "", Pseudonymizer(KEY).replace(text)[0].replace("(0)", ""))[-9:] for text in written}
+    assert len(new) == 1 and new.isdisjoint(re.sub(r"\D", "", text)[-9:] for text in written)
+
+
+def test_dates_written_differently_stay_linked():
+    names = Pseudonymizer(KEY)
+    months = "January February March April May June July August September October November December".split()
+    for year, month, day in [(2020, 1, 5), (2020, 12, 25), (1984, 10, 11), (1999, 2, 28), (2001, 3, 10)]:
+        y, m, d = map(int, names.replace(f"{year}-{month:02}-{day:02}")[0].split("-"))
+        assert (y, m, d) != (year, month, day)
+        assert names.replace(f"{month:02}/{day:02}/{year}")[0] == f"{m:02}/{d:02}/{y}"
+        assert names.replace(f"{month}/{day}/{year}")[0] == f"{m}/{d}/{y}"
+        assert names.replace(f"{day}.{month}.{year}")[0] == f"{d}.{m}.{y}"
+        assert names.replace(f"{months[month - 1]} {day}, {year}")[0] == f"{months[m - 1]} {d}, {y}"
+        if day > 12:
+            assert names.replace(f"{day}/{month}/{year}")[0] == f"{d}/{m}/{y}"
+
+
+def test_plain_digits_and_month_names_in_other_use_stay():
+    for text in ["order 2125550187", "March 1984", "May 40, 1984", "In June 12 people", "recall 2125550187"]:
+        assert Pseudonymizer(KEY).replace(text) == (text, 0)
