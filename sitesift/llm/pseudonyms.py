@@ -314,7 +314,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel, bool], str]]] = {
     "national": (
         r"(?<![\w.+/-])(?:(?:1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
         r"|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,3}"
-        rf"|[2-9]\d\d[2-9]\d{{6}}(?:{'|'.join(f'(?<=\b(?i:{word}){gap}[0-9]{{10}})' for word in _CALLS for gap in (' ', ': ', '[.] '))}))(?![\w/-]|\.\d)",
+        rf"|[2-9]\d\d[2-9]\d{{6}}(?:{'|'.join(rf'(?<=\b(?i:{word}){gap}[0-9]{{10}})' for word in _CALLS for gap in (' ', ': ', '[.] '))}))(?![\w/-]|\.\d)",
         _national,
     ),
 }

@@ -1,10 +1,11 @@
 """Document quality by supervised subword embeddings.
 
-A text is the average of learned vectors, one for each word and for each run of three to five bytes
-within a word (its ends marked by a space), hashed into a fixed number of rows. Of word pairs only those
-that repeat a word count, all in one row. A softmax over that
-average gives the score. Stochastic gradient descent in numpy fits the model on a bounded sample of
-labelled texts; scoring runs over all texts in parallel.
+A text is the average of learned vectors, one for each word, for each run of three to five characters
+within a word (its ends marked by a space) and for each pair of neighbouring words, hashed into a fixed number of
+rows. A pair is hashed by the difference of its words' hashes, so all words that are repeated share a
+row and what is learned of one holds for the others. A softmax over that average gives the score.
+Stochastic gradient descent in numpy fits the model on a bounded sample of labelled texts; scoring runs over
+all texts in parallel.
 """
 
 from __future__ import annotations
@@ -21,10 +22,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 17
 #: At most so many labelled texts are fitted.
 SAMPLE = 4000
-_BYTES = np.random.default_rng(7).integers(1, 1 << 32, 256, dtype=np.uint32)
 _SLICE = 1 << 20
-#: The row of all word pairs that repeat a word.
-_REPEAT = 0
 
 
 def _hashed(h: np.ndarray) -> np.ndarray:
@@ -33,18 +31,19 @@ def _hashed(h: np.ndarray) -> np.ndarray:
 
 
 def grams(text: str | None) -> Iterator[np.ndarray]:
-    """The rows of all words and byte runs of one text, in parts of about a million bytes."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
+    """The rows of all words, character runs and word pairs of one text, in parts of about a million characters."""
+    words = (text or "").split()
     start, room = 0, 0
     for end, word in enumerate(words, 1):
         room += len(word) + 1
         if room < _SLICE and end < len(words):
             continue
-        codes = np.frombuffer(b" " + b" ".join(words[start:end]) + b" ", np.uint8)
+        codes = np.frombuffer(f" {' '.join(words[start:end])} ".encode("utf-32-le", "surrogatepass"), "<u4")
         start, room = end, 0
         space = codes == 32
         passed = np.cumsum(space)
-        mixed = _BYTES[codes]
+        mixed = (codes + np.uint32(1)) * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
         run = mixed[:-1] * np.uint32(0x01000193) + mixed[1:]
         for n in (3, 4, 5):
             if len(codes) < n:
@@ -55,7 +54,7 @@ def grams(text: str | None) -> Iterator[np.ndarray]:
         firsts = np.flatnonzero(space[:-1]) + 1
         hashes = _word_hashes(mixed, firsts)
         yield _hashed(hashes)
-        yield np.full(np.count_nonzero(hashes[1:] == hashes[:-1]), _REPEAT)
+        yield _hashed((hashes[1:] - hashes[:-1]) * np.uint32(0x27D4EB2F))
 
 
 def _word_hashes(mixed: np.ndarray, firsts: np.ndarray) -> np.ndarray:
