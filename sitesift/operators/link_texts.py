@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitesift.functions.text import clean_text, ws_strip
 from sitesift.functions.urls import netloc, normalize_url, resolve_url, split_url
 from sitesift.operators.extract import ordered_join
-from sitesift.operators.html import attr, html_elements, html_tokens, later_at_depth
+from sitesift.operators.html import attr, html_elements
 from sitesift.session import materialize, spread_pages
 
 #: Links and texts of a page meet in blocks of so many tokens.
@@ -22,14 +22,13 @@ def anchor_texts(pages: DataFrame) -> DataFrame:
     ends with the closed element around it. A link looks for its texts in the blocks of tokens that it covers,
     so long pages with many links do not compare every link with every text.
     """
-    elements = html_elements(html_tokens(spread_pages(pages.select("capture_id", "html"))))
+    elements = html_elements(spread_pages(pages.select("capture_id", "html")))
     is_link = (F.col("kind") == "start") & (F.col("tag") == "a")
-    around = F.first(F.when(F.col("closes"), F.col("pos")), ignorenulls=True).over(later_at_depth())
-    end = F.when(F.col("matched") | F.col("self_closing"), F.col("end")).otherwise(F.coalesce(around, "page_end"))
+    end = F.when(F.col("matched") | F.col("self_closing"), F.col("end")).otherwise(F.coalesce("around", "page_end"))
     parts = materialize(
         elements.select(
             "capture_id", "pos", F.when(is_link, end).alias("end"), F.when(is_link, ws_strip(attr("href"))).alias("href"),
-            F.when(F.col("kind") == "text", ws_strip(F.col("text"))).alias("piece"),
+            F.when(F.col("kind") == "text", F.col("piece")).alias("piece"),
         ).filter("href != '' or piece != ''")
     )
     first, last = F.floor(F.col("pos") / BLOCK), F.floor(F.col("end") / BLOCK)
