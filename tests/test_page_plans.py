@@ -12,6 +12,7 @@ PAGE = "<title>Port</title><body><main>Ships<table><tr><td>a</td></tr></table><i
 PARTS = {
     "image": lambda model, rules: model.select(X.images()),
     "container": lambda model, rules: X.with_containers(model, rules).select("container"),
+    "title": lambda model, rules: model.select(X.title()),
 }
 
 
