@@ -13,6 +13,7 @@ PARTS = {
     "image": lambda model, rules: model.select(X.images()),
     "container": lambda model, rules: X.with_containers(model, rules).select("container"),
     "title": lambda model, rules: model.select(X.title()),
+    "pruned": lambda model, rules: model.select(X.pruned_text(), X.pruned_elements(rules)),
 }
 
 
