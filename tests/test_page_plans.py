@@ -15,6 +15,7 @@ PARTS = {
     "title": lambda model, rules: model.select(X.title()),
     "pruned": lambda model, rules: model.select(X.pruned_text(), X.pruned_elements(rules)),
     "main text": lambda model, rules: X.with_containers(model, rules).select(X.main_text()),
+    "table": lambda model, rules: model.select(X.tables()),
 }
 
 
