@@ -5,6 +5,7 @@ import pytest
 from sitesift.operators import extract as X
 from sitesift.operators.extents import element_ends
 from sitesift.operators.html import html_elements
+from sitesift.operators.language import detect_language
 
 # Made up for the test.
 PAGE = "<title>Port</title><body><main>Ships<table><tr><td>a</td></tr></table><img src='/a.png'></main></body>"
@@ -44,3 +45,15 @@ def test_unclosed_elements_end_with_what_is_around_them():
     assert around == [5, 5, 5, 5, 5, -1, -1, -1]
     assert (end[0], end[1], end[3], end[6]) == (5, 3, 5, 8)
     assert (last[0], last[1], last[6]) == (5, 1, 7)
+
+
+def test_languages_are_looked_up_where_the_text_lies(spark):
+    texts = spark.createDataFrame([(1, "the ships leave at noon")], "capture_id long, full_text string")
+    profiles = spark.createDataFrame([("en", "w:the", -1.0), ("en", "", -9.0), ("de", "", -9.0)], "lang string, token string, weight double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = detect_language(texts, profiles)
+        assert "BroadcastHashJoin [token" in plan(found)
+        assert [r.language for r in found.collect()] == ["en"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
