@@ -5,6 +5,7 @@ import pytest
 from sitesift.operators import extract as X
 from sitesift.operators.extents import element_ends
 from sitesift.operators.html import html_elements
+from sitesift.operators.keywords import rake_keywords
 from sitesift.operators.language import detect_language
 
 # Made up for the test.
@@ -57,3 +58,10 @@ def test_languages_are_looked_up_where_the_text_lies(spark):
         assert [r.language for r in found.collect()] == ["en"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_phrases_become_rows(spark):
+    texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
+    found = rake_keywords(texts, ["the", "of", "and"])
+    assert "posexplode" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, "old ships", 4.0)]
