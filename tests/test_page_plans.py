@@ -33,6 +33,14 @@ def test_extraction_needs_one_pass_over_the_pages(spark, rules, part):
     assert steps.count("ArrowEvalPython [") == 1 and steps.count("(?is)<!--.*?") == 1 and steps.count("Exchange ") == 1
 
 
+@pytest.mark.parametrize("part", PARTS)
+def test_only_cut_html_is_held_for_python(spark, rules, part):
+    pages = spark.createDataFrame([(1, "http://h.example/", PAGE)], "capture_id long, url string, html string")
+    steps = plan(PARTS[part](X.page_model(pages, rules, "url"), rules))
+    held = steps[steps.index("Project [", steps.index("ArrowEvalPython [")):]
+    assert "(?is)<!--.*?" in held and "lambdafunction" not in held
+
+
 def test_element_rows_cut_every_page_once(spark):
     pages = spark.createDataFrame([(1, PAGE)], "capture_id long, html string")
     steps = plan(html_elements(pages))
