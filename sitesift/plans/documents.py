@@ -42,10 +42,14 @@ class DocumentConfig:
 
 
 def candidate_captures(raw: DataFrame, known_urls: DataFrame) -> DataFrame:
-    """Successful distinct captures whose normalised url is not yet known (resume filter)."""
-    ok = raw.filter(is_success(F.col("status"), F.col("html"))).withColumn("norm_url", normalize_url(F.col("url")))
-    fresh = ok.join(known_urls.select(F.col("url").alias("norm_url")), "norm_url", "left_anti")
-    return distinct_captures(fresh)
+    """Successful distinct captures whose normalised url is not yet known (resume filter).
+
+    Urls are compared in narrow rows: all captures of a url meet in one task, and their html must not meet there.
+    """
+    named = raw.select("capture_id", normalize_url(F.col("url")).alias("norm_url"))
+    fresh = named.join(known_urls.select(F.col("url").alias("norm_url")), "norm_url", "left_anti").select("capture_id")
+    ok = raw.filter(is_success(F.col("status"), F.col("html"))).join(fresh, "capture_id", "left_semi")
+    return distinct_captures(ok).withColumn("norm_url", normalize_url(F.col("url")))
 
 
 def choose_documents(cands: DataFrame, extracted: DataFrame, order_col: str = "fetched_at") -> DataFrame:

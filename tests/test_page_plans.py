@@ -7,6 +7,7 @@ from sitesift.operators.extents import element_ends
 from sitesift.operators.html import html_elements
 from sitesift.operators.keywords import rake_keywords
 from sitesift.operators.language import detect_language
+from sitesift.plans.documents import candidate_captures
 
 # Made up for the test.
 PAGE = "<title>Port</title><body><main>Ships<table><tr><td>a</td></tr></table><img src='/a.png'></main></body>"
@@ -68,6 +69,19 @@ def test_languages_are_looked_up_where_the_text_lies(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_known_urls_are_dropped_without_moving_html(spark):
+    raw = spark.createDataFrame([(1, "http://h.example/", 200, PAGE), (2, "http://i.example/", 200, PAGE)], "capture_id long, url string, status int, html string")
+    known = spark.createDataFrame([("http://i.example/",)], "url string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = candidate_captures(raw, known)
+        by_url = plan(fresh).split("hashpartitioning(norm_url")[1].split("Project [")[1].split(" AS norm_url")[0]
+        assert "capture_id" in by_url and "html#" not in by_url
+        assert [r.capture_id for r in fresh.collect()] == [1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_only_phrases_become_rows(spark):
     texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
     found = rake_keywords(texts, ["the", "of", "and"])
