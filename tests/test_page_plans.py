@@ -6,7 +6,7 @@ from sitesift.operators import extract as X
 from sitesift.operators.extents import element_ends
 from sitesift.operators.html import html_elements
 from sitesift.operators.keywords import rake_keywords
-from sitesift.operators.language import detect_language
+from sitesift.operators.language import detect_language, whole_words
 from sitesift.plans.documents import candidate_captures
 
 # Made up for the test.
@@ -82,6 +82,13 @@ def test_known_urls_are_dropped_without_moving_html(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_known_words_have_one_weight(spark):
+    dense = spark.createDataFrame(
+        [("w:tin", 1.0, 2.0, 3.0, 4.0), ("c: ti", 10.0, 0.0, 0.0, 0.0), ("c:tin", 0.0, 10.0, 0.0, 0.0), ("c:in ", 0.0, 0.0, 10.0, 0.0), ("c:on ", 9.0, 9.0, 9.0, 9.0)],
+        "token string, de double, en double, es double, fr double")
+    assert [tuple(r) for r in whole_words(dense).collect()] == [("tin", 11.0, 12.0, 13.0, 4.0)]
+
+
 def test_only_phrases_become_rows(spark):
     texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
     found = rake_keywords(texts, ["the", "of", "and"])
