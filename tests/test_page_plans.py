@@ -94,3 +94,8 @@ def test_only_phrases_become_rows(spark):
     found = rake_keywords(texts, ["the", "of", "and"])
     assert "posexplode" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [(1, 1, "old ships", 4.0)]
+
+
+def test_phrases_are_dealt_by_page_once(spark):
+    texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
+    assert plan(rake_keywords(texts, ["the", "of", "and"])).count("Exchange ") == 1
