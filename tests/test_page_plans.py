@@ -99,3 +99,14 @@ def test_only_phrases_become_rows(spark):
 def test_phrases_are_dealt_by_page_once(spark):
     texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
     assert plan(rake_keywords(texts, ["the", "of", "and"])).count("Exchange ") == 1
+
+
+def test_only_sums_are_shuffled_for_languages(spark):
+    texts = spark.createDataFrame([(1, "the ships leave at noon")], "capture_id long, full_text string")
+    profiles = spark.createDataFrame([("en", "w:the", -1.0), ("en", "", -9.0), ("de", "", -9.0)], "lang string, token string, weight double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before, *dealt = plan(detect_language(texts, profiles)).split("Exchange hashpartitioning")
+        assert len(dealt) == 2 and "char_length" not in before
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
