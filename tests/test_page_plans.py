@@ -8,6 +8,7 @@ from sitesift.operators.html import html_elements
 from sitesift.operators.keywords import rake_keywords
 from sitesift.operators.language import detect_language, whole_words
 from sitesift.plans.documents import candidate_captures
+from sitesift.plans.pages import extracted_pages
 
 # Made up for the test.
 PAGE = "<title>Port</title><body><main>Ships<table><tr><td>a</td></tr></table><img src='/a.png'></main></body>"
@@ -110,3 +111,11 @@ def test_only_sums_are_shuffled_for_languages(spark):
         assert len(dealt) == 2 and "char_length" not in before
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_extracted_texts_are_stored_compressed(spark, rules):
+    pages = spark.createDataFrame([(1, "http://h.example/", PAGE)], "capture_id long, url string, html string")
+    stored = extracted_pages(pages, rules, "url")
+    files = stored.inputFiles()
+    assert files and all(".zstd." in file for file in files)
+    assert [(r.url, r.title) for r in stored.collect()] == [("http://h.example/", "Port")]
