@@ -44,6 +44,18 @@ def short(df):
     return {tuple(v.removeprefix(H) if isinstance(v, str) else v for v in r) for r in df.collect()}
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [
+    "prune_boilerplate",
+])
+def test_html_is_dealt_before_it_is_sorted(spark, site, job):
+    steps = plan(getattr(jobs, job)(spark, site))
+    assert steps.count("Exchange ") == 1 and "Sort" not in steps[steps.index("Exchange "):]
+
+
 def test_links(spark, site):
     assert short(jobs.extract_links(spark, site)) == {
         (1, 0, "/", "/a", "/a"), (1, 1, "/", "/b", "/b"), (1, 2, "/", "/gone", "/gone"), (1, 3, "/", "/login", "/login"),
