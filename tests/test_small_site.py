@@ -51,6 +51,7 @@ def plan(df):
 @pytest.mark.parametrize("job", [
     "prune_boilerplate",
     "main_text",
+    "table_content",
 ])
 def test_html_is_dealt_before_it_is_sorted(spark, site, job):
     steps = plan(getattr(jobs, job)(spark, site))
