@@ -52,6 +52,7 @@ def plan(df):
     "prune_boilerplate",
     "main_text",
     "table_content",
+    "extract_tables",
 ])
 def test_html_is_dealt_before_it_is_sorted(spark, site, job):
     steps = plan(getattr(jobs, job)(spark, site))
