@@ -59,6 +59,13 @@ def test_html_is_dealt_before_it_is_sorted(spark, site, job):
     assert steps.count("Exchange ") == 1 and "Sort" not in steps[steps.index("Exchange "):]
 
 
+@pytest.mark.parametrize("job", [
+    "has_code_job",
+])
+def test_texts_are_not_joined_with_their_captures(spark, site, job):
+    assert plan(getattr(jobs, job)(spark, site)).count("Join ") == 0
+
+
 def test_links(spark, site):
     assert short(jobs.extract_links(spark, site)) == {
         (1, 0, "/", "/a", "/a"), (1, 1, "/", "/b", "/b"), (1, 2, "/", "/gone", "/gone"), (1, 3, "/", "/login", "/login"),
