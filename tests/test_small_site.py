@@ -62,6 +62,7 @@ def test_html_is_dealt_before_it_is_sorted(spark, site, job):
 @pytest.mark.parametrize("job", [
     "has_code_job",
     "classify_content_type",
+    "text_counts",
 ])
 def test_texts_are_not_joined_with_their_captures(spark, site, job):
     assert plan(getattr(jobs, job)(spark, site)).count("Join ") == 0
