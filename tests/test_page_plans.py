@@ -102,6 +102,11 @@ def test_phrases_are_dealt_by_page_once(spark):
     assert plan(rake_keywords(texts, ["the", "of", "and"])).count("Exchange ") == 1
 
 
+def test_parts_of_phrases_are_not_merged(spark):
+    texts = spark.createDataFrame([(1, "Old ships, the old ships\nof tin and ships")], "capture_id long, full_text string")
+    assert "REPARTITION_BY_NUM" in plan(rake_keywords(texts, ["the", "of", "and"]))
+
+
 def test_only_sums_are_shuffled_for_languages(spark):
     texts = spark.createDataFrame([(1, "the ships leave at noon")], "capture_id long, full_text string")
     profiles = spark.createDataFrame([("en", "w:the", -1.0), ("en", "", -9.0), ("de", "", -9.0)], "lang string, token string, weight double")
